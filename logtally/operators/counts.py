@@ -8,26 +8,31 @@ The running forms number each key's rows in order. A window partitioned by the
 key would send every row of a hot key to one task, so they work in two phases
 instead:
 
-1. Range-partition the rows by the order columns into balanced buckets (Spark
-   samples the order columns to place the bounds).
+1. Cut the order into balanced buckets: ``percentile_approx`` of the first order
+   column gives the bounds (one cheap aggregate over that column), and a binary
+   search on the JVM (``Bucketizer``) tags every row. The tags are a pure function
+   of the row, so every branch of the plan sees the same buckets.
 2. Aggregate per ``(bucket, key)``: a table of at most buckets x keys rows.
 3. Prefix-aggregate that small table per key over bucket order, giving each
    ``(bucket, key)`` the total of all earlier buckets.
 4. Join it back and finish with a window partitioned by ``(bucket, key)``, whose
    groups hold at most one bucket's rows of one key.
 
-The join and the final window share one hash partitioning, so the plan has one
-range exchange and one hash exchange over the rows.
+The join and the final window share one hash partitioning on ``(bucket, key)``,
+so the rows cross the network once.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET = "_bucket"
 _SEQ = "_seq"
 _BASE = "_base"
+_ORDER_NUM = "_order_num"
 
 
 def count_by_key(df: DataFrame, key: str = "level", out: str = "count") -> DataFrame:
@@ -40,12 +45,30 @@ def _default_buckets(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
+def _as_number(df: DataFrame, col: str) -> Column:
+    """The order column as a double that sorts the same way (nulls first)."""
+    dtype = df.schema[col].dataType
+    c = F.col(col)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        c = F.unix_micros(c.cast("timestamp"))
+    elif isinstance(dtype, T.DateType):
+        c = F.unix_date(c)
+    elif not isinstance(dtype, T.NumericType):
+        raise TypeError(f"order column {col} must be numeric, a date or a timestamp")
+    return F.coalesce(c.cast("double"), F.lit(float("-inf")))
+
+
 def _bucketed(df: DataFrame, order: list[str] | None, buckets: int | None) -> tuple[DataFrame, list[Column]]:
     """Rows tagged with a bucket such that buckets follow the requested order."""
     if order:
         n = buckets or _default_buckets(df)
-        tagged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
-            .withColumn(_BUCKET, F.spark_partition_id())
+        num = df.withColumn(_ORDER_NUM, _as_number(df, order[0]))
+        shares = [i / n for i in range(1, n)]
+        bounds = num.agg(F.percentile_approx(_ORDER_NUM, shares, 10000).alias("b")).first().b if shares else []
+        splits = sorted({b for b in (bounds or []) if b not in (float("-inf"), float("inf"))})
+        splits = [float("-inf"), *splits, float("inf")]
+        tagged = Bucketizer(splits=splits, inputCol=_ORDER_NUM, outputCol=_BUCKET).transform(num) \
+            .withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_ORDER_NUM)
         return tagged, [F.col(c).asc_nulls_first() for c in order]
     # Any order will do: input splits are the buckets, arrival within a split the order.
     tagged = df.withColumn(_BUCKET, F.spark_partition_id()) \
