@@ -66,9 +66,12 @@ def _bucketed(df: DataFrame, order: list[str] | None, buckets: int | None) -> tu
         shares = [i / n for i in range(1, n)]
         bounds = num.agg(F.percentile_approx(_ORDER_NUM, shares, 10000).alias("b")).first().b if shares else []
         splits = sorted({b for b in (bounds or []) if b not in (float("-inf"), float("inf"))})
-        splits = [float("-inf"), *splits, float("inf")]
-        tagged = Bucketizer(splits=splits, inputCol=_ORDER_NUM, outputCol=_BUCKET).transform(num) \
-            .withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_ORDER_NUM)
+        if splits:
+            splits = [float("-inf"), *splits, float("inf")]
+            tagged = Bucketizer(splits=splits, inputCol=_ORDER_NUM, outputCol=_BUCKET).transform(num) \
+                .withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_ORDER_NUM)
+        else:
+            tagged = df.withColumn(_BUCKET, F.lit(0))
         return tagged, [F.col(c).asc_nulls_first() for c in order]
     # Any order will do: input splits are the buckets, arrival within a split the order.
     tagged = df.withColumn(_BUCKET, F.spark_partition_id()) \
