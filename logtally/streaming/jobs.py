@@ -25,6 +25,11 @@ from logtally.streaming.counts import (latest_totals, read_changelog, run, start
                                        start_totals)
 
 FILES_PER_TRIGGER = 10
+"""Files per micro-batch when reading a drop directory line by line."""
+
+COUNT_FILES_PER_TRIGGER = 1000
+"""Files per micro-batch of the counting job: totals do not depend on batching,
+and each micro-batch pays a fixed cost for state and commits."""
 
 
 def _trigger(available_now: bool, processing_time: str | None) -> dict:
@@ -73,7 +78,8 @@ def stream_directory(spark: SparkSession, source_dir: str, archive_dir: str | No
 def run_directory_job(spark: SparkSession, source_dir: str, archive_dir: str, bad_dir: str,
                       work_dir: str, pattern: str = DEFAULT_PATTERN, index: int = DEFAULT_INDEX,
                       connect: Connect | None = None, per_record: bool = False,
-                      files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True) -> DataFrame:
+                      files_per_trigger: int = COUNT_FILES_PER_TRIGGER,
+                      available_now: bool = True) -> DataFrame:
     """The directory job: set bad files aside, then count the lines of new files.
 
     Bad ``.gz`` files are moved to ``bad_dir`` before the stream sees them; read
