@@ -91,7 +91,7 @@ def check_pattern(spark: SparkSession, pattern: str, index: int,
     Runs ``regexp_extract`` on one empty string against ``"|" + pattern``, which
     always matches, so Spark compiles the pattern and checks the index exactly as
     it will on the data. With ``exclude_last_group`` the index must also be below
-    the group count, the guard of the original counter.
+    the group count (the strict guard).
     """
     if not isinstance(index, int) or isinstance(index, bool) or index < 0:
         raise PatternError(f"group index must be a non-negative integer, got {index!r}")

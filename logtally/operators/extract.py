@@ -76,7 +76,7 @@ def rejected_lines(df: DataFrame, pattern: str = DEFAULT_PATTERN, index: int = D
     """Non-null rows that yield no key, with a ``reason``.
 
     ``no_match`` marks lines without a match. Under ``exclude_last_group`` (the
-    original counter's guard, which keeps a match only when the group count
+    strict guard, which keeps a match only when the group count
     exceeds the index) matching lines are rejected as ``bad_index`` whenever
     ``index >= group_count``.
     """

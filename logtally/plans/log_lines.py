@@ -35,7 +35,7 @@ OPTIONAL_GROUP_PATTERN = r"\[(ERROR)?([^\]\s]*)\s*\]"
 """Bracketed tag whose group 1 may take no part and group 2 may capture nothing."""
 
 TAG_ONLY_PATTERN = r"\[([^\]\s]+)\s*\]"
-"""Bracketed tag with a single group, for the original counter's index guard."""
+"""Bracketed tag with a single group, for the strict group-index guard."""
 
 ARRIVAL_ORDER = ["read_at", "host", "file_path", "line_no"]
 """Order in which the agent read the lines."""
@@ -208,7 +208,7 @@ def rejects_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.when(F.col("o") == COUNTED, 1)).alias("n_matched"))
 
 
-REFERENCE_GUARD_REJECTS_SQL = r"""
+STRICT_GUARD_REJECTS_SQL = r"""
 WITH o AS (
   SELECT regexp_matches(line, '\[([^\]\s]+)\s*\]') AS m FROM log_lines WHERE line IS NOT NULL)
 SELECT * FROM (VALUES ('bad_index', (SELECT count(*) FROM o WHERE m)),
@@ -217,11 +217,12 @@ SELECT * FROM (VALUES ('bad_index', (SELECT count(*) FROM o WHERE m)),
 """
 
 
-def reference_guard_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcomes of ``TAG_ONLY_PATTERN`` with index 1 under the original counter's guard.
+def strict_guard_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of ``TAG_ONLY_PATTERN`` with index 1 under the strict group-index guard.
 
     That guard keeps a match only when the group count exceeds the index, so with
-    one group and index 1 every match is dropped as ``bad_index``.
+    one group and index 1 every match is dropped as ``bad_index``: it shows what a
+    counter with that guard silently loses.
     """
     groups, index = 1, 1
     rejects = reject_rows(log_lines(spark, tables_dir).select("line"), TAG_ONLY_PATTERN, index,

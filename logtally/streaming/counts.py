@@ -6,7 +6,7 @@ totals; offsets and state live in the checkpoint, so a restart resumes without
 loss or double counting. Partial aggregation before the state shuffle keeps a hot
 key cheap.
 
-Per-record mode emits one update per counted line, as the original counter did.
+Per-record mode emits one update per counted line, as a line-by-line counter does.
 Spark's keyed state would give each key's rows of a batch to one task, so here
 the state is a per-key totals table kept in the checkpoint folder, one version
 per batch id. Each micro-batch reads the previous version, numbers its own rows

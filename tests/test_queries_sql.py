@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same tables."""
+"""Queries compared with their SQL statement, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -13,7 +13,7 @@ CASES = [
     (log_lines.distinct_user_keys, log_lines.DISTINCT_USER_KEYS_SQL),
     (log_lines.line_outcome_counts, log_lines.LINE_OUTCOME_COUNTS_SQL),
     (log_lines.rejects_per_file, log_lines.REJECTS_PER_FILE_SQL),
-    (log_lines.reference_guard_rejects, log_lines.REFERENCE_GUARD_REJECTS_SQL),
+    (log_lines.strict_guard_rejects, log_lines.STRICT_GUARD_REJECTS_SQL),
     (log_lines.extracted_keys, log_lines.EXTRACTED_KEYS_SQL),
     (log_lines.rejected_lines, log_lines.REJECTED_LINES_SQL),
     (log_lines.max_level_count, log_lines.MAX_LEVEL_COUNT_SQL),

@@ -31,7 +31,7 @@ def test_check_pattern_rejects_early(spark, pattern, index):
         check_pattern(spark, pattern, index)
 
 
-def test_original_guard_option(spark):
+def test_strict_guard_option(spark):
     with pytest.raises(PatternError):
         check_pattern(spark, "(INFO)", 1, exclude_last_group=True)
 
@@ -74,7 +74,7 @@ def test_every_line_is_null_rejected_or_counted(spark):
     assert n_keys + n_rejects + df.where(F.col("line").isNull()).count() == len(lines)
 
 
-def test_bad_index_rejects_under_original_guard(spark):
+def test_bad_index_rejects_under_strict_guard(spark):
     df = spark.createDataFrame([("x [INFO] y",), ("nothing",), (None,)], "line STRING")
     reasons = sorted(r.reason for r in rejected_lines(df, r"\[([^\]\s]+)\s*\]", 1, group_count=1,
                                                       exclude_last_group=True).collect())
