@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.stored import apply_batches, merge_totals
+from logtally.operators.stored import apply_batches, merge_totals, utc_day
 from logtally.operators.extract import extract_key
 from logtally.plans.log_lines import log_lines
 from logtally.session import new_work_dir
@@ -25,14 +25,6 @@ FROM (SELECT regexp_extract(line, '\[([^\]\s]+)\s*\](.*)', 1) AS level,
 GROUP BY level
 """
 
-_DAY_MICROS = 86_400_000_000
-
-
-def utc_day(ts: Column) -> Column:
-    """UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_MICROS).cast("int"))
-
-
 def incremental_level_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The stored totals after merging every day of log_lines in day order:
     level, count, and the last day that changed the key.
