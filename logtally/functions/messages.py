@@ -9,7 +9,7 @@ trip; ``parse_message`` reports such messages instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MESSAGE_PATTERN = r"\{(.*?),(.*?)\}"
@@ -45,3 +45,20 @@ def parse_message(message: Column) -> Column:
     return F.struct(outcome.alias("outcome"),
                     F.when(is_update, raw_key).alias("level"),
                     F.when(is_update, count).alias("count"))
+
+
+def export_updates(updates: DataFrame) -> DataFrame:
+    """Adds ``message``, the ``{level,count}`` text of each update."""
+    return updates.withColumn("message", render_message(F.col("level"), F.col("count")))
+
+
+def import_updates(messages: DataFrame, keep_rejects: bool = False) -> DataFrame:
+    """Parses the ``message`` column into ``level`` and ``count``.
+
+    Messages that yield no update are dropped, or kept with their ``outcome``
+    when ``keep_rejects`` is set; parsing never fails on a bad message.
+    """
+    parsed = messages.withColumn("_p", parse_message(F.col("message")))
+    out = parsed.select("*", F.col("_p.outcome").alias("outcome"), F.col("_p.level").alias("level"),
+                        F.col("_p.count").alias("count")).drop("_p")
+    return out if keep_rejects else out.where(F.col("outcome") == "update").drop("outcome")

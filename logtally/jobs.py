@@ -22,7 +22,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logtally.functions.regex import check_pattern
 from logtally.operators.counts import count_by_key, running_count
@@ -52,21 +52,32 @@ def validate(spark: SparkSession, job: str, args: list[str]) -> str | None:
     return check_arguments(df).first().reason
 
 
-def file_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None) -> None:
-    path, regex, index, host, port = args[:5]
-    check_pattern(spark, regex, int(index))
+def run_file_job(spark: SparkSession, path: str, regex: str, index: int, connect,
+                 per_record: bool = False, out: str | None = None) -> DataFrame:
+    """Counts keys in a text file or folder and sends them to the viewer.
+
+    The pattern and index are checked before any line is read. Totals mode sends
+    each key's total once; per-record mode sends every running count. With
+    ``out`` the totals and rejected lines are stored there too. Returns the totals.
+    """
+    check_pattern(spark, regex, index)
     lines = read_lines(spark, path)
-    keyed = extract_key(lines, regex, int(index))
-    connect = tcp_connect(host, int(port))
-    if per_record:
-        publish_changelog(running_count(keyed.select("level"), "level"), connect)
+    keyed = extract_key(lines, regex, index)
     totals = count_by_key(keyed)
     if out:
         totals.write.mode("overwrite").parquet(f"{out}/totals")
-        rejected_lines(lines, regex, int(index)).write.mode("overwrite").parquet(f"{out}/rejects")
+        rejected_lines(lines, regex, index).write.mode("overwrite").parquet(f"{out}/rejects")
         totals = spark.read.parquet(f"{out}/totals")
-    if not per_record:
+    if per_record:
+        publish_changelog(running_count(keyed.select("level"), "level"), connect)
+    else:
         publish_totals(totals, connect)
+    return totals
+
+
+def file_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None) -> None:
+    path, regex, index, host, port = args[:5]
+    run_file_job(spark, path, regex, int(index), tcp_connect(host, int(port)), per_record, out)
 
 
 def directory_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None, once: bool) -> None:
