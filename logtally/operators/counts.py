@@ -58,13 +58,21 @@ def _as_number(df: DataFrame, col: str) -> Column:
     return F.coalesce(c.cast("double"), F.lit(float("-inf")))
 
 
-def _bucketed(df: DataFrame, order: list[str] | None, buckets: int | None) -> tuple[DataFrame, list[Column]]:
-    """Rows tagged with a bucket such that buckets follow the requested order."""
+def _bucketed(df: DataFrame, order: list[str] | None, buckets: int | None,
+              bounds_from: DataFrame | None = None) -> tuple[DataFrame, list[Column]]:
+    """Rows tagged with a bucket such that buckets follow the requested order.
+
+    Bucket bounds are quantiles of the first order column of ``bounds_from``
+    (by default the rows themselves); any table with that column and a similar
+    spread will do, such as the unfiltered input, whose scan is cheaper.
+    """
     if order:
         n = buckets or _default_buckets(df)
         num = df.withColumn(_ORDER_NUM, _as_number(df, order[0]))
+        source = num if bounds_from is None else \
+            bounds_from.select(_as_number(bounds_from, order[0]).alias(_ORDER_NUM))
         shares = [i / n for i in range(1, n)]
-        bounds = num.agg(F.percentile_approx(_ORDER_NUM, shares, 10000).alias("b")).first().b if shares else []
+        bounds = source.agg(F.percentile_approx(_ORDER_NUM, shares, 10000).alias("b")).first().b if shares else []
         splits = sorted({b for b in (bounds or []) if b not in (float("-inf"), float("inf"))})
         if splits:
             splits = [float("-inf"), *splits, float("inf")]
@@ -84,14 +92,15 @@ def _key_match(left: DataFrame, right: DataFrame, key: str) -> Column:
 
 
 def running_count(df: DataFrame, key: str = "level", order: list[str] | None = None,
-                  out: str = "count", buckets: int | None = None) -> DataFrame:
+                  out: str = "count", buckets: int | None = None,
+                  bounds_from: DataFrame | None = None) -> DataFrame:
     """Every row with the number of rows of its key up to and including it.
 
     ``order`` lists the columns that define "up to"; rows equal in all of them
     take consecutive counts in either order. Without ``order`` any order is used,
     which still gives each key exactly the counts 1..n.
     """
-    tagged, order_cols = _bucketed(df, order, buckets)
+    tagged, order_cols = _bucketed(df, order, buckets, bounds_from)
     per_bucket = tagged.groupBy(_BUCKET, key).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy(_BUCKET) \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -108,9 +117,9 @@ def running_count(df: DataFrame, key: str = "level", order: list[str] | None = N
 
 def running_max_before(df: DataFrame, value: str, key: str = "level",
                        order: list[str] | None = None, out: str = "previous_max",
-                       buckets: int | None = None) -> DataFrame:
+                       buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Every row with the largest ``value`` of earlier rows of its key (null if none)."""
-    tagged, order_cols = _bucketed(df, order, buckets)
+    tagged, order_cols = _bucketed(df, order, buckets, bounds_from)
     per_bucket = tagged.groupBy(_BUCKET, key).agg(F.max(value).alias("_m"))
     earlier = Window.partitionBy(key).orderBy(_BUCKET) \
         .rowsBetween(Window.unboundedPreceding, -1)

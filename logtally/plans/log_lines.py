@@ -18,6 +18,7 @@ from logtally.functions.messages import parse_message, render_message
 from logtally.operators.counts import count_by_key, running_count
 from logtally.operators.extract import (COUNTED, NULL, REJECTED, extract_key, key_expr,
                                         line_outcome, rejected_lines as reject_rows)
+from logtally.operators.heavy import heavy_keys
 from logtally.operators.views import max_count, scale_to_max
 from logtally.session import new_work_dir, table_path
 from logtally.sources.text import read_lines, write_lines
@@ -129,16 +130,15 @@ def approx_distinct_user_keys(spark: SparkSession, tables_dir: str, rsd: float =
 
 
 def approx_heavy_user_keys(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
-    """User ids holding at least ``share`` of the matching lines, with their counts.
+    """User ids holding at least ``share`` of the matching lines, with counts that
+    are at most 0.025% of the lines too low.
 
-    Counts come from a partially aggregated hash count, so they are exact (an
-    error of zero is within any tolerance) and a hot user costs nothing extra;
-    the threshold uses the total as a scalar subquery.
+    Each task keeps a bounded Misra-Gries summary of its user ids and only the
+    summaries are shuffled, so neither the number of users nor a hot user
+    changes the cost of the exchange.
     """
-    counts = user_key_counts(spark, tables_dir)
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    return counts.where(F.col("count") >= total * F.lit(share)) \
-        .select("level", F.col("count").alias("count_est"))
+    users = extract_key(log_lines(spark, tables_dir).select("line"), USER_PATTERN, 1)
+    return heavy_keys(users.select("level"), "level", share)
 
 
 def null_and_empty_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def running_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matching row with its key's count so far, in the agent's read order."""
     rows = log_lines(spark, tables_dir).select("host", "file_path", "line_no", "read_at", "line")
     keyed = extract_key(rows).drop("line")
-    return running_count(keyed, "level", ARRIVAL_ORDER) \
+    return running_count(keyed, "level", ARRIVAL_ORDER, bounds_from=rows) \
         .select("host", "file_path", "line_no", "read_at", "level", "count")
 
 
@@ -316,7 +316,7 @@ def running_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per host written in the text, where one host holds a tenth."""
     rows = log_lines(spark, tables_dir).select("host", "file_path", "line_no", "read_at", "line")
     keyed = extract_key(rows, HOST_PATTERN, 1).drop("line")
-    return running_count(keyed, "level", ARRIVAL_ORDER) \
+    return running_count(keyed, "level", ARRIVAL_ORDER, bounds_from=rows) \
         .select("file_path", "line_no", "read_at", "level", "count")
 
 

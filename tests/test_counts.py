@@ -69,3 +69,23 @@ def test_rows_are_numbered_per_bucket_and_key(spark):
     plan = running_count(df, "level", ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_bucket" in plan.replace(" ", "")
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(min_value=0, max_value=3000), st.integers(min_value=0, max_value=10_000),
+       st.integers(min_value=1, max_value=6))
+def test_heavy_keys_meet_their_bounds(spark, n, seed, parts):
+    from logtally.operators.heavy import heavy_keys
+    rnd = random.Random(seed)
+    # A Zipf-like mix: a few hot keys and a long tail of rare ones.
+    keys = [f"k{min(int(rnd.paretovariate(0.8)), 5000)}" for _ in range(n)]
+    df = spark.createDataFrame([(k,) for k in keys], "level STRING").repartition(parts)
+    exact = Counter(keys)
+    got = {r.level: r.count_est for r in heavy_keys(df, "level", 0.01, 0.0025).collect()}
+    for k, c in exact.items():
+        if c >= 0.01 * n:
+            assert k in got
+        if c < 0.0075 * n:
+            assert k not in got
+    for k, est in got.items():
+        assert exact[k] - 0.0025 * n <= est <= exact[k]
