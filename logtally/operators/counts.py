@@ -93,12 +93,15 @@ def _key_match(left: DataFrame, right: DataFrame, key: str) -> Column:
 
 def running_count(df: DataFrame, key: str = "level", order: list[str] | None = None,
                   out: str = "count", buckets: int | None = None,
-                  bounds_from: DataFrame | None = None) -> DataFrame:
+                  bounds_from: DataFrame | None = None,
+                  start: DataFrame | None = None) -> DataFrame:
     """Every row with the number of rows of its key up to and including it.
 
     ``order`` lists the columns that define "up to"; rows equal in all of them
     take consecutive counts in either order. Without ``order`` any order is used,
-    which still gives each key exactly the counts 1..n.
+    which still gives each key exactly the counts 1..n. ``start`` (``key, count``)
+    gives counts already reached before these rows; it is added to the small
+    per-bucket table, never joined to the rows themselves.
     """
     tagged, order_cols = _bucketed(df, order, buckets, bounds_from)
     per_bucket = tagged.groupBy(_BUCKET, key).agg(F.count(F.lit(1)).alias("_n"))
@@ -107,6 +110,10 @@ def running_count(df: DataFrame, key: str = "level", order: list[str] | None = N
     bases = per_bucket.select(
         F.col(_BUCKET), F.col(key),
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_BASE))
+    if start is not None:
+        s = start.select(F.col(key).alias("_skey"), F.col("count").alias("_start"))
+        bases = bases.join(s, bases[key].eqNullSafe(s["_skey"]), "left").select(
+            _BUCKET, key, (F.col(_BASE) + F.coalesce(F.col("_start"), F.lit(0))).alias(_BASE))
     b = bases.alias("_b")
     t = tagged.alias("_t")
     joined = t.join(b, _key_match(t, b, key)).select("_t.*", F.col(f"_b.{_BASE}"))

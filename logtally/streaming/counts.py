@@ -109,12 +109,10 @@ def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = No
         spark = batch.sparkSession
         rows = batch.select(key).persist()
         try:
-            prev = _previous_totals(spark, state_dir, batch_id).withColumnRenamed("count", "_prev")
-            numbered = running_count(rows, key, out="_n")
-            updates = numbered.join(prev, numbered[key].eqNullSafe(prev[key]), "left") \
-                .select(numbered[key].alias("level"),
-                        (F.coalesce(F.col("_prev"), F.lit(0)) + F.col("_n")).alias("count"))
-            _write_batch(updates, out_dir, batch_id)
+            prev = _previous_totals(spark, state_dir, batch_id)
+            numbered = running_count(rows, key, start=prev.withColumnRenamed("level", key))
+            _write_batch(numbered.select(F.col(key).alias("level"), "count"), out_dir, batch_id)
+            prev = prev.withColumnRenamed("count", "_prev")
             added = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_add"))
             totals = prev.join(added, prev[key].eqNullSafe(added[key]), "full_outer").select(
                 F.coalesce(added[key], prev[key]).alias("level"),

@@ -89,3 +89,10 @@ def test_heavy_keys_meet_their_bounds(spark, n, seed, parts):
             assert k not in got
     for k, est in got.items():
         assert exact[k] - 0.0025 * n <= est <= exact[k]
+
+
+def test_running_count_continues_from_previous_totals(spark):
+    rows = spark.createDataFrame([("hot",)] * 50 + [("new",)] * 2, "level STRING").repartition(3)
+    start = spark.createDataFrame([("hot", 100), ("idle", 7)], "level STRING, count BIGINT")
+    got = sorted((r.level, r["count"]) for r in running_count(rows, "level", start=start).collect())
+    assert got == sorted([("hot", 100 + i) for i in range(1, 51)] + [("new", 1), ("new", 2)])
