@@ -394,3 +394,37 @@ def text_round_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "text-round-trip")
     write_lines(log_lines(spark, tables_dir).select("line"), folder)
     return counts_with_rejects(read_lines(spark, folder))
+
+
+# -- breakdowns of the file job's totals -----------------------------------------------
+
+HOST_LEVEL_COUNTS_SQL = r"""
+SELECT host, regexp_extract(line, '\[([^\]\s]+)\s*\](.*)', 1) AS level, count(*) AS count
+FROM log_lines WHERE regexp_matches(line, '\[([^\]\s]+)\s*\](.*)') GROUP BY 1, 2
+"""
+
+
+def host_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching lines per (shipping host, level): which hosts produce which levels.
+
+    A hot host is no harder than any other: the count is partially aggregated
+    on the map side, so the exchange carries one row per (task, host, level).
+    """
+    rows = log_lines(spark, tables_dir).select("host", "line")
+    return extract_key(rows).groupBy("host", "level").agg(F.count(F.lit(1)).alias("count"))
+
+
+LEVEL_COUNTS_PER_HOUR_SQL = r"""
+SELECT time_bucket(INTERVAL 1 HOUR, read_at) AS hour,
+       regexp_extract(line, '\[([^\]\s]+)\s*\](.*)', 1) AS level, count(*) AS count
+FROM log_lines WHERE regexp_matches(line, '\[([^\]\s]+)\s*\](.*)') GROUP BY 1, 2
+"""
+
+_HOUR_MICROS = 3_600_000_000
+
+
+def level_counts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching lines per UTC hour of reading and level: the totals as a rate."""
+    rows = log_lines(spark, tables_dir).select("read_at", "line")
+    hour = F.timestamp_micros(F.floor(F.unix_micros("read_at") / _HOUR_MICROS) * _HOUR_MICROS)
+    return extract_key(rows).groupBy(hour.alias("hour"), "level").agg(F.count(F.lit(1)).alias("count"))

@@ -23,6 +23,8 @@ CASES = [
     (log_lines.export_import_round_trip, log_lines.EXPORT_IMPORT_ROUND_TRIP_SQL),
     (log_lines.text_round_trip_counts, log_lines.TEXT_ROUND_TRIP_COUNTS_SQL),
     (stored_totals.incremental_level_totals, stored_totals.INCREMENTAL_LEVEL_TOTALS_SQL),
+    (log_lines.host_level_counts, log_lines.HOST_LEVEL_COUNTS_SQL),
+    (log_lines.level_counts_per_hour, log_lines.LEVEL_COUNTS_PER_HOUR_SQL),
 ]
 
 
