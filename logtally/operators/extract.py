@@ -49,12 +49,32 @@ def key_expr(line: Column, pattern: str, index: int, null_groups: bool = False)
     return key
 
 
+def first_match_groups(line: Column, pattern: str, index: int) -> Column:
+    """Array holding group ``index`` of the first match, empty when nothing matches.
+
+    ``regexp_extract_all`` finds every match in one pass of the regex; keeping the
+    first gives the key and the match test together, where ``rlike`` followed by
+    ``regexp_extract`` would run the pattern twice on every matching line.
+    """
+    return F.slice(F.regexp_extract_all(line, F.lit(pattern), index), 1, 1)
+
+
 def extract_key(df: DataFrame, pattern: str = DEFAULT_PATTERN, index: int = DEFAULT_INDEX,
                 line_col: str = "line", key_col: str = "level",
                 null_groups: bool = False) -> DataFrame:
-    """Matching rows with the key added as ``key_col``; the line is kept."""
-    matched = filter_matching(df, pattern, line_col)
-    return matched.withColumn(key_col, key_expr(F.col(line_col), pattern, index, null_groups))
+    """Matching rows with the key added as ``key_col``; the line is kept.
+
+    Rows without a match produce no row (the array of first-match groups is
+    empty). With ``null_groups`` an empty key becomes null when its group took
+    no part in the match.
+    """
+    line = F.col(line_col)
+    keyed = df.where(line.isNotNull()) \
+        .select("*", F.explode(first_match_groups(line, pattern, index)).alias(key_col))
+    if null_groups and index > 0:
+        key = F.col(key_col)
+        keyed = keyed.withColumn(key_col, F.when((key != F.lit("")) | group_took_part(line, pattern, index), key))
+    return keyed
 
 
 def line_outcome(line: Column, pattern: str) -> Column:

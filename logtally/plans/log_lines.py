@@ -16,8 +16,8 @@ from logtally import DEFAULT_INDEX, DEFAULT_PATTERN, PANEL_HEIGHT
 from logtally.functions.frames import encode_frame_udf
 from logtally.functions.messages import parse_message, render_message
 from logtally.operators.counts import count_by_key, running_count
-from logtally.operators.extract import (COUNTED, NULL, REJECTED, extract_key, key_expr,
-                                        line_outcome, rejected_lines as reject_rows)
+from logtally.operators.extract import (COUNTED, NULL, REJECTED, extract_key, first_match_groups,
+                                        key_expr, line_outcome, rejected_lines as reject_rows)
 from logtally.operators.heavy import heavy_keys
 from logtally.operators.views import max_count, scale_to_max
 from logtally.session import new_work_dir, table_path
@@ -380,7 +380,7 @@ def counts_with_rejects(lines: DataFrame, pattern: str = DEFAULT_PATTERN,
                         index: int = DEFAULT_INDEX) -> DataFrame:
     """Per-key counts plus one row with a null level counting rejected lines."""
     line = F.col("line")
-    level = F.when(line.rlike(pattern), F.regexp_extract(line, pattern, index))
+    level = F.try_element_at(first_match_groups(line, pattern, index), F.lit(1))
     return lines.where(line.isNotNull()).select(level.alias("level")) \
         .groupBy("level").agg(F.count(F.lit(1)).alias("count"))
 
