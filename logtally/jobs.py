@@ -12,8 +12,8 @@ under that name. Every job sends ``{level,count}`` frames to the viewer at
 ``HOST:PORT``.
 
 Options (before the job name): ``--per-record`` sends one update per counted
-line instead of one per changed key; ``--out DIR`` also stores the totals (and,
-for the file job, the rejected lines) under ``DIR``; ``--once`` makes the
+line instead of one per changed key; ``--out DIR`` (a new folder) also stores
+the totals (and, for the file job, the rejected lines) under ``DIR``; ``--once`` makes the
 streaming jobs stop when the available input is read.
 """
 
@@ -65,8 +65,8 @@ def run_file_job(spark: SparkSession, path: str, regex: str, index: int, connect
     keyed = extract_key(lines, regex, index)
     totals = count_by_key(keyed)
     if out:
-        totals.write.mode("overwrite").parquet(f"{out}/totals")
-        rejected_lines(lines, regex, index).write.mode("overwrite").parquet(f"{out}/rejects")
+        totals.write.parquet(f"{out}/totals")
+        rejected_lines(lines, regex, index).write.parquet(f"{out}/rejects")
         totals = spark.read.parquet(f"{out}/totals")
     if per_record:
         publish_changelog(running_count(keyed.select("level"), "level"), connect)

@@ -3,8 +3,8 @@
 A stored table lives in one folder as successive versions, one per applied
 batch, plus a small log of applied batches. Applying a batch writes the merged
 table as a new version, then appends the batch to the log; the log is the commit
-point, so a run that stops between the two steps rewrites that version on the
-next run, and a batch already in the log is skipped. Each version is read back
+point. A run that stops between the two steps finds that version committed on
+the next run and only logs it; a batch already in the log is skipped. Each version is read back
 from storage, which also cuts the lineage between batches.
 """
 
@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.sources.storage import write_once
+
 Merge = Callable[[DataFrame | None, DataFrame, str], DataFrame]
 
 _DAY_MICROS = 86_400_000_000
@@ -49,7 +51,7 @@ def apply_batches(spark: SparkSession, root: str,
         if key in done:
             continue
         version = f"{root}/version={order:06d}"
-        merge(current, rows(), key).write.mode("overwrite").parquet(version)
+        write_once(merge(current, rows(), key), version)
         entry = spark.createDataFrame([(order, key, version)],
                                       "applied_order INT, batch STRING, version STRING")
         entry.write.mode("append").parquet(f"{root}/_applied")

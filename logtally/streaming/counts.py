@@ -11,11 +11,12 @@ Spark's keyed state would give each key's rows of a batch to one task, so here
 the state is a per-key totals table kept in the checkpoint folder, one version
 per batch id. Each micro-batch reads the previous version, numbers its own rows
 per key with the skew-safe running count, writes its updates and the new totals
-version, both under its batch id. A replayed batch rewrites the same files from
-the same previous version, so it neither loses nor repeats counts.
+version, both under its batch id. A replayed batch finds its committed
+folders and leaves them as they are, so it neither loses nor repeats counts.
 
-Both modes write their output under the batch id (``batch_id=N``) so replays
-overwrite rather than append, and can publish each batch's updates to the viewer.
+Both modes write their output under the batch id (``batch_id=N``) once: a
+replayed batch whose output is already committed skips the write, so nothing is
+counted twice. Each batch's updates can also be published to the viewer.
 """
 
 from __future__ import annotations
@@ -29,12 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.operators.counts import running_count
 from logtally.operators.views import scale_to_max
 from logtally.sources.publish import Connect, publish_changelog, publish_totals
+from logtally.sources.storage import write_once
 
 TOTALS_SCHEMA = "level STRING, count BIGINT"
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    write_once(df, f"{folder}/batch_id={batch_id}")
 
 
 def start(query_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -117,7 +119,7 @@ def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = No
             totals = prev.join(added, prev[key].eqNullSafe(added[key]), "full_outer").select(
                 F.coalesce(added[key], prev[key]).alias("level"),
                 (F.coalesce(F.col("_prev"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("count"))
-            totals.write.mode("overwrite").parquet(f"{state_dir}/version={batch_id}")
+            write_once(totals, f"{state_dir}/version={batch_id}")
         finally:
             rows.unpersist()
         if connect is not None:

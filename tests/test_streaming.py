@@ -87,3 +87,16 @@ def test_stream_directory_lines_equal_batch(spark, scratch):
     assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.line) for r in got.collect()) == \
         sorted([(f"f{i}.log", 1, f"[INFO] {i}") for i in range(4)] + [(f"f{i}.log", 2, "second") for i in range(4)])
     assert count_by_key(extract_key(got)).count() == 1
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    from logtally.streaming.counts import changelog_handler, read_changelog
+    root = "file:" + scratch
+    handle = changelog_handler(f"{root}/state", f"{root}/updates")
+    first = spark.createDataFrame([("INFO",), ("INFO",), ("WARN",)], "level STRING")
+    second = spark.createDataFrame([("INFO",)], "level STRING")
+    handle(first, 0)
+    handle(first, 0)  # the same micro-batch delivered again after a restart
+    handle(second, 1)
+    got = sorted(tuple(r) for r in read_changelog(spark, f"{root}/updates").collect())
+    assert got == [("INFO", 1), ("INFO", 2), ("INFO", 3), ("WARN", 1)]
