@@ -30,7 +30,7 @@ from logtally.operators.extract import extract_key, rejected_lines
 from logtally.plans.submissions import check_arguments
 from logtally.session import RECOMMENDED_CONF, new_work_dir
 from logtally.sources.kafka import record_lines, stream_kafka
-from logtally.sources.publish import publish_changelog, publish_totals, tcp_connect
+from logtally.sources.publish import publish_counts, tcp_connect
 from logtally.sources.text import read_lines
 from logtally.streaming.jobs import run_directory_job, run_key_counts
 
@@ -68,10 +68,8 @@ def run_file_job(spark: SparkSession, path: str, regex: str, index: int, connect
         totals.write.parquet(f"{out}/totals")
         rejected_lines(lines, regex, index).write.parquet(f"{out}/rejects")
         totals = spark.read.parquet(f"{out}/totals")
-    if per_record:
-        publish_changelog(running_count(keyed.select("level"), "level"), connect)
-    else:
-        publish_totals(totals, connect)
+    updates = running_count(keyed.select("level"), "level") if per_record else totals
+    publish_counts(updates, connect, per_record)
     return totals
 
 

@@ -2,8 +2,8 @@
 
 Executors write, never the driver: each partition opens one connection, writes
 its frames (two-byte length + modified UTF-8), flushes once and closes. A failed
-write closes the connection and retries the partition's remaining frames on a
-new one a bounded number of times, then fails the task so Spark retries it.
+write closes the connection and sends the partition's frames again on a new one,
+a bounded number of times, then fails the task so Spark retries it.
 Updates carry absolute counts, so a frame delivered twice leaves the viewer in
 the same state: delivery is at least once.
 
@@ -133,3 +133,13 @@ def file_connect(folder: str) -> Connect:
     ``folder``: the frames exactly as the viewer would receive them, for audits
     and tests without a network."""
     return functools.partial(_file_writer, folder, _unique_name)
+
+
+def publish_counts(updates: DataFrame, connect: Connect, per_record: bool = False, retries: int = 3) -> None:
+    """Sends ``level, count`` updates to the viewer: per-key totals (each key's
+    frames in count order on one connection) or, with ``per_record``, a full
+    changelog followed by each key's final count."""
+    if per_record:
+        publish_changelog(updates, connect, retries=retries)
+    else:
+        publish_totals(updates, connect, retries=retries)

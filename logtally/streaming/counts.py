@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.counts import running_count
 from logtally.operators.views import scale_to_max
-from logtally.sources.publish import Connect, publish_changelog, publish_totals
+from logtally.sources.publish import Connect, publish_counts
 from logtally.sources.storage import write_once
 
 TOTALS_SCHEMA = "level STRING, count BIGINT"
@@ -74,7 +74,7 @@ def totals_handler(changelog_dir: str, connect: Connect | None = None) -> Callab
     def handle(updates: DataFrame, batch_id: int) -> None:
         _write_batch(updates, changelog_dir, batch_id)
         if connect is not None:
-            publish_totals(updates.sparkSession.read.parquet(f"{changelog_dir}/batch_id={batch_id}"), connect)
+            publish_counts(updates.sparkSession.read.parquet(f"{changelog_dir}/batch_id={batch_id}"), connect)
     return handle
 
 
@@ -123,7 +123,7 @@ def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = No
         finally:
             rows.unpersist()
         if connect is not None:
-            publish_changelog(spark.read.parquet(f"{out_dir}/batch_id={batch_id}"), connect)
+            publish_counts(spark.read.parquet(f"{out_dir}/batch_id={batch_id}"), connect, per_record=True)
     return handle
 
 
