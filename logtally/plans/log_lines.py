@@ -252,10 +252,13 @@ FROM log_lines WHERE line IS NOT NULL AND NOT regexp_matches(line, '\[([^\]\s]+)
 """
 
 
-def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every non-null row the pattern does not match, with reason ``no_match``."""
+def rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every non-null row the pattern does not match, with reason ``no_match``,
+    written to a rejects table of its own and read back from it."""
     rows = log_lines(spark, tables_dir).select("host", "file_path", "line_no", "line")
-    return reject_rows(rows)
+    out_dir = out_dir or new_work_dir(spark, "rejected-lines")
+    reject_rows(rows).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 # -- the viewer's scale over the file job's totals ----------------------------------

@@ -145,3 +145,23 @@ def stream_latest_by_key(updates: DataFrame, work_dir: str) -> DataFrame:
         return spark.createDataFrame([], "level STRING, count BIGINT, recv_seq BIGINT")
     return log.groupBy("level").agg(F.max(F.struct("recv_seq", "count")).alias("_l")) \
         .select("level", F.col("_l.count").alias("count"), F.col("_l.recv_seq").alias("recv_seq"))
+
+
+def run_positions(records: DataFrame, work_dir: str) -> DataFrame:
+    """Keeps, in checkpointed state, the next offset to read per topic partition of
+    a record stream; returns ``topic, partition, next_offset`` after the available
+    input. Tombstones and unmatched records advance the position like any other."""
+    from logtally.streaming.counts import start, _write_batch
+    positions = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    out = f"{work_dir}/positions"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out, batch_id)
+
+    run(start(positions, f"{work_dir}/checkpoint", handle, "update"))
+    spark = records.sparkSession
+    try:
+        log = spark.read.parquet(out)
+    except Exception:
+        return spark.createDataFrame([], "topic STRING, partition INT, next_offset BIGINT")
+    return log.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
