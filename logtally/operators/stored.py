@@ -1,11 +1,12 @@
 """Stored tables kept current by merging batches, safe to re-run.
 
 A stored table lives in one folder as successive versions, one per applied
-batch, plus a small log of applied batches. Applying a batch writes the merged
-table as a new version, then appends the batch to the log; the log is the commit
-point. A run that stops between the two steps finds that version committed on
-the next run and only logs it; a batch already in the log is skipped. Each version is read back
-from storage, which also cuts the lineage between batches.
+batch: ``<order>_<batch key>``. Applying a batch writes the merged table as the
+next version; Spark's commit marker on that folder is the commit point. A re-run
+lists the committed versions, resumes from the last one and skips batches
+already applied; a version left half-written by a stopped run has no marker and
+is written again. Each version is read back from storage, which also cuts the
+lineage between batches.
 """
 
 from __future__ import annotations
@@ -27,12 +28,23 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_MICROS).cast("int"))
 
 
-def _applied(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    try:
-        log = spark.read.parquet(f"{root}/_applied")
-    except Exception:
-        return []
-    return [(r.batch, r.version) for r in log.orderBy("applied_order").collect()]
+def _applied(root: str) -> list[tuple[int, str, str]]:
+    """``(order, batch key, path)`` of every committed version, in order."""
+    from pyarrow import fs as pafs
+    from urllib.parse import unquote
+    from logtally.sources.storage import _arrow_path, committed
+    filesystem, base = _arrow_path(root)
+    infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    found = []
+    for info in infos:
+        name = info.base_name
+        if info.type != pafs.FileType.Directory or "_" not in name or not name.split("_", 1)[0].isdigit():
+            continue
+        path = f"{root}/{name}"
+        if committed(path):
+            order, key = name.split("_", 1)
+            found.append((int(order), unquote(key), path))
+    return sorted(found)
 
 
 def apply_batches(spark: SparkSession, root: str,
@@ -43,18 +55,16 @@ def apply_batches(spark: SparkSession, root: str,
     ``batches`` yields ``(batch key, function returning the batch's rows)``.
     ``merge(stored or None, batch rows, batch key)`` returns the new table.
     """
-    log = _applied(spark, root)
-    done = {b for b, _ in log}
-    current = spark.read.parquet(log[-1][1]) if log else None
-    order = len(log)
+    from urllib.parse import quote
+    log = _applied(root)
+    done = {key for _, key, _ in log}
+    current = spark.read.parquet(log[-1][2]) if log else None
+    order = log[-1][0] + 1 if log else 0
     for key, rows in batches:
         if key in done:
             continue
-        version = f"{root}/version={order:06d}"
+        version = f"{root}/{order:06d}_{quote(key, safe='')}"
         write_once(merge(current, rows(), key), version)
-        entry = spark.createDataFrame([(order, key, version)],
-                                      "applied_order INT, batch STRING, version STRING")
-        entry.write.mode("append").parquet(f"{root}/_applied")
         current = spark.read.parquet(version)
         done.add(key)
         order += 1
