@@ -72,7 +72,8 @@ def _bucketed(df: DataFrame, order: list[str] | None, buckets: int | None,
         source = num if bounds_from is None else \
             bounds_from.select(_as_number(bounds_from, order[0]).alias(_ORDER_NUM))
         shares = [i / n for i in range(1, n)]
-        bounds = source.agg(F.percentile_approx(_ORDER_NUM, shares, 10000).alias("b")).first().b if shares else []
+        accuracy = max(10000, 50 * n)
+        bounds = source.agg(F.percentile_approx(_ORDER_NUM, shares, accuracy).alias("b")).first().b if shares else []
         splits = sorted({b for b in (bounds or []) if b not in (float("-inf"), float("inf"))})
         if splits:
             splits = [float("-inf"), *splits, float("inf")]

@@ -372,7 +372,8 @@ def publish_update_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- text storage ---------------------------------------------------------------------
 
 TEXT_ROUND_TRIP_COUNTS_SQL = r"""
-WITH t AS (SELECT regexp_replace(coalesce(line, ''), '\r$', '') AS line FROM log_lines),
+WITH t AS (SELECT unnest(list_slice(regexp_split_to_array(coalesce(line, '') || chr(10), '\r\n|\r|\n'), 1, -2))
+                  AS line FROM log_lines),
 o AS (SELECT CASE WHEN regexp_matches(line, '\[([^\]\s]+)\s*\](.*)')
                   THEN regexp_extract(line, '\[([^\]\s]+)\s*\](.*)', 1) END AS level FROM t)
 SELECT level, count(*) AS count FROM o GROUP BY level

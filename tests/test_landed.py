@@ -84,3 +84,15 @@ def test_landed_lines_count_per_file(spark, odd):
             assert path not in per_file
     names = [p for p in pq.read_table(f"{odd}/landed_files.parquet", columns=["path"]).column(0).to_pylist()]
     assert len(audit) == sum(1 for p in names if p.rsplit("/", 1)[1][:1] not in "._")
+
+
+def test_text_round_trip_splits_and_blanks(spark, scratch):
+    from logtally.plans.log_lines import counts_with_rejects
+    from logtally.sources.text import read_lines, write_lines
+    lines = ["[INFO] a\r", "[WARN] b\r[INFO] c", None, "", "[INFO] d\n"]
+    folder = "file:" + os.path.join(scratch, "text")
+    write_lines(spark.createDataFrame([(x,) for x in lines], "line STRING").coalesce(1), folder)
+    back = sorted(r.line for r in read_lines(spark, folder).collect())
+    assert back == sorted(["[INFO] a", "[WARN] b", "[INFO] c", "", "", "[INFO] d", ""])
+    counts = {r.level: r["count"] for r in counts_with_rejects(read_lines(spark, folder)).collect()}
+    assert counts == {"INFO": 3, "WARN": 1, None: 3}
