@@ -19,9 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Landed files travel to Python whole (one row per file) for gunzip, so keep
-    # Arrow batches of such rows small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    # Landed .gz files travel to Python whole (one row per file) for gunzip; the
+    # byte cap keeps an Arrow batch of such rows bounded, whatever the row count.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     # Streaming counts over millions of keys keep their state off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
