@@ -82,9 +82,11 @@ def _bucketed(df: DataFrame, order: list[str] | None, buckets: int | None,
         else:
             tagged = df.withColumn(_BUCKET, F.lit(0))
         return tagged, [F.col(c).asc_nulls_first() for c in order]
-    # Any order will do: input splits are the buckets, arrival within a split the order.
-    tagged = df.withColumn(_BUCKET, F.spark_partition_id()) \
-        .withColumn(_SEQ, F.monotonically_increasing_id())
+    # Any order will do: every row gets an id, and a hash of the id spreads rows
+    # over the buckets, so even one oversized input partition is split.
+    n = buckets or _default_buckets(df)
+    tagged = df.withColumn(_SEQ, F.monotonically_increasing_id()) \
+        .withColumn(_BUCKET, F.pmod(F.xxhash64(_SEQ), F.lit(n)).cast("int"))
     return tagged, [F.col(_SEQ)]
 
 

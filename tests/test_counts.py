@@ -96,3 +96,9 @@ def test_running_count_continues_from_previous_totals(spark):
     start = spark.createDataFrame([("hot", 100), ("idle", 7)], "level STRING, count BIGINT")
     got = sorted((r.level, r["count"]) for r in running_count(rows, "level", start=start).collect())
     assert got == sorted([("hot", 100 + i) for i in range(1, 51)] + [("new", 1), ("new", 2)])
+
+
+def test_one_oversized_input_partition_is_spread(spark):
+    df = spark.createDataFrame([("hot",)] * 500, "level STRING").coalesce(1)
+    numbered = running_count(df, "level", buckets=8)
+    assert sorted(r["count"] for r in numbered.collect()) == list(range(1, 501))
