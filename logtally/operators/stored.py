@@ -32,8 +32,8 @@ def _applied(root: str) -> list[tuple[int, str, str]]:
     """``(order, batch key, path)`` of every committed version, in order."""
     from pyarrow import fs as pafs
     from urllib.parse import unquote
-    from logtally.sources.storage import _arrow_path, committed
-    filesystem, base = _arrow_path(root)
+    from logtally.sources.storage import committed, filesystem_of
+    filesystem, base = filesystem_of(root)
     infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
     found = []
     for info in infos:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def _arrow_path(path: str):
+def filesystem_of(path: str):
+    """pyarrow file system and path for a ``file:``, scheme or plain path."""
     from pyarrow import fs as pafs
     uri = path
     if uri.startswith("file:") and not uri.startswith("file://"):
@@ -25,7 +26,7 @@ def _arrow_path(path: str):
 def committed(path: str) -> bool:
     """True when a Spark write to ``path`` has committed."""
     from pyarrow import fs as pafs
-    filesystem, base = _arrow_path(path)
+    filesystem, base = filesystem_of(path)
     return filesystem.get_file_info(f"{base}/_SUCCESS").type == pafs.FileType.File
 
 

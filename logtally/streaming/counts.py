@@ -35,7 +35,8 @@ from logtally.sources.storage import write_once
 TOTALS_SCHEMA = "level STRING, count BIGINT"
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Stores one micro-batch's output under its batch id, once."""
     write_once(df, f"{folder}/batch_id={batch_id}")
 
 
@@ -72,7 +73,7 @@ def key_totals(keys: DataFrame, key: str = "level") -> DataFrame:
 def totals_handler(changelog_dir: str, connect: Connect | None = None) -> Callable[[DataFrame, int], None]:
     """Writes each batch's changed totals under its batch id and publishes them."""
     def handle(updates: DataFrame, batch_id: int) -> None:
-        _write_batch(updates, changelog_dir, batch_id)
+        write_batch(updates, changelog_dir, batch_id)
         if connect is not None:
             publish_counts(updates.sparkSession.read.parquet(f"{changelog_dir}/batch_id={batch_id}"), connect)
     return handle
@@ -113,7 +114,7 @@ def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = No
         try:
             prev = _previous_totals(spark, state_dir, batch_id)
             numbered = running_count(rows, key, start=prev.withColumnRenamed("level", key))
-            _write_batch(numbered.select(F.col(key).alias("level"), "count"), out_dir, batch_id)
+            write_batch(numbered.select(F.col(key).alias("level"), "count"), out_dir, batch_id)
             prev = prev.withColumnRenamed("count", "_prev")
             added = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_add"))
             totals = prev.join(added, prev[key].eqNullSafe(added[key]), "full_outer").select(
@@ -146,7 +147,7 @@ def read_changelog(spark: SparkSession, out_dir: str) -> DataFrame:
 def chart_handler(view_dir: str, panel_height: int) -> Callable[[DataFrame, int], None]:
     """Rebuilds the scaled view from all keys' totals after every batch."""
     def handle(totals: DataFrame, batch_id: int) -> None:
-        _write_batch(scale_to_max(totals, panel_height), view_dir, batch_id)
+        write_batch(scale_to_max(totals, panel_height), view_dir, batch_id)
     return handle
 
 

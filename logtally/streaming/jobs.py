@@ -21,8 +21,9 @@ from logtally import DEFAULT_INDEX, DEFAULT_PATTERN
 from logtally.operators.extract import extract_key
 from logtally.sources.landed import BINARY_FILE_SCHEMA, file_lines, quarantine_directory
 from logtally.sources.publish import Connect
-from logtally.streaming.counts import (latest_totals, read_changelog, run, start_changelog,
-                                       start_totals)
+from logtally.sources.storage import filesystem_of
+from logtally.streaming.counts import (latest_totals, read_changelog, run, start, start_changelog,
+                                       start_totals, write_batch)
 
 FILES_PER_TRIGGER = 10
 """Files per micro-batch when reading a drop directory line by line."""
@@ -112,10 +113,9 @@ def list_files(folder: str) -> list[str]:
     """Every file below ``folder`` as a ``file:`` or scheme URI, for reports on
     moved files. Metadata only; contents are not read."""
     from pyarrow import fs as pafs
-    uri = folder if "://" in folder else "file://" + folder.replace("file:", "", 1)
-    filesystem, base = pafs.FileSystem.from_uri(uri)
+    filesystem, base = filesystem_of(folder)
     info = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-    scheme = uri.split("://", 1)[0]
+    scheme = folder.split("://", 1)[0] if "://" in folder else "file"
     prefix = "file:" if scheme == "file" else f"{scheme}://"
     return sorted(prefix + i.path for i in info if i.type == pafs.FileType.File)
 
@@ -128,14 +128,13 @@ def archived_files(spark: SparkSession, archive_dir: str) -> DataFrame:
 def stream_latest_by_key(updates: DataFrame, work_dir: str) -> DataFrame:
     """Streaming fold of ``recv_seq, level, count`` updates into the latest count per
     key; returns ``level, count, recv_seq`` after the available input."""
-    from logtally.streaming.counts import start, _write_batch
     latest = updates.groupBy("level").agg(
         F.max(F.struct(F.col("recv_seq"), F.col("count"))).alias("_l"))
     latest = latest.select("level", F.col("_l.count").alias("count"), F.col("_l.recv_seq").alias("recv_seq"))
     out = f"{work_dir}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
+        write_batch(batch, out, batch_id)
 
     run(start(latest, f"{work_dir}/checkpoint", handle, "update"))
     spark = updates.sparkSession
@@ -151,12 +150,11 @@ def run_positions(records: DataFrame, work_dir: str) -> DataFrame:
     """Keeps, in checkpointed state, the next offset to read per topic partition of
     a record stream; returns ``topic, partition, next_offset`` after the available
     input. Tombstones and unmatched records advance the position like any other."""
-    from logtally.streaming.counts import start, _write_batch
     positions = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
     out = f"{work_dir}/positions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
+        write_batch(batch, out, batch_id)
 
     run(start(positions, f"{work_dir}/checkpoint", handle, "update"))
     spark = records.sparkSession
