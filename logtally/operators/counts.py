@@ -58,36 +58,110 @@ def _as_number(df: DataFrame, col: str) -> Column:
     return F.coalesce(c.cast("double"), F.lit(float("-inf")))
 
 
+def _null_safe(df: DataFrame, col: str) -> list[Column]:
+    """A column as (is not null, value or a default): sorts nulls first, never null."""
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, T.StringType):
+        default = F.lit("")
+    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        default = F.lit(0).cast(dtype)
+    elif isinstance(dtype, T.DateType):
+        default = F.lit(0).cast("date")
+    else:
+        default = F.lit(0).cast(dtype)
+    return [F.col(col).isNotNull(), F.coalesce(F.col(col), default)]
+
+
+def _tie_key(df: DataFrame, order: list[str]) -> Column:
+    """Rest of the order after the first column, then the row id: a total order
+    among rows that share a first-column value."""
+    parts = [p for c in order[1:] for p in _null_safe(df, c)] + [F.col(_SEQ)]
+    return F.struct(*[p.alias(f"f{i}") for i, p in enumerate(parts)])
+
+
+def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Index of the range holding ``key`` among sorted ``bounds`` (binary search)."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < bounds[mid], _search(key, bounds, lo, mid)) \
+        .otherwise(_search(key, bounds, mid + 1, hi))
+
+
+def _heavy_sub_buckets(tagged: DataFrame, order: list[str], heavy: dict[float, int]) -> tuple[Column, int]:
+    """Sub-bucket of rows whose first order column holds a heavy value.
+
+    A value filling ``s`` quantile slots gets ``s + 1`` sub-buckets, cut at
+    evenly ranked keys (remaining order columns, then the row id) of a hash
+    sample of its rows; only the cuts reach the driver. Rows of other values get
+    the sub-bucket after all of them. Returns the expression and that last index.
+    """
+    key = _tie_key(tagged, order)
+    rows = tagged.where(F.col(_ORDER_NUM).isin(list(heavy))).select(F.col(_ORDER_NUM).alias("v"), key.alias("k"))
+    total = rows.count()
+    rate = max(1, total // (32 * sum(heavy.values()) + 1))
+    slots = None
+    for value, n_slots in heavy.items():
+        slots = (F.when(F.col("v") == F.lit(value), F.lit(n_slots)) if slots is None
+                 else slots.when(F.col("v") == F.lit(value), F.lit(n_slots)))
+    sample = rows.where(F.pmod(F.xxhash64(F.col("k")), F.lit(rate)) == 0) \
+        .withColumn("slots", slots)
+    ranked = sample.withColumn("rn", F.row_number().over(Window.partitionBy("v").orderBy("k"))) \
+        .withColumn("cnt", F.count(F.lit(1)).over(Window.partitionBy("v")))
+    step = F.greatest(F.floor(F.col("cnt") / (F.col("slots") + 1)), F.lit(1))
+    cuts = ranked.where((F.col("rn") % step == 0) & (F.col("rn") / step <= F.col("slots"))) \
+        .select("v", "rn", "k").collect()
+    stype = rows.schema["k"].dataType
+    top = max(heavy.values()) + 1
+    sub = F.lit(top)
+    for value in heavy:
+        keys = [r.k for r in sorted((r for r in cuts if r.v == value), key=lambda r: r.rn)]
+        lits = [F.struct(*[F.lit(x).cast(f.dataType).alias(f.name) for x, f in zip(k, stype.fields)])
+                for k in keys]
+        search = _search(key, lits, 0, len(lits)) if lits else F.lit(0)
+        sub = F.when(F.col(_ORDER_NUM) == F.lit(value), search).otherwise(sub)
+    return sub, top
+
+
 def _bucketed(df: DataFrame, order: list[str] | None, buckets: int | None,
               bounds_from: DataFrame | None = None) -> tuple[DataFrame, list[Column]]:
     """Rows tagged with a bucket such that buckets follow the requested order.
 
     Bucket bounds are quantiles of the first order column of ``bounds_from``
     (by default the rows themselves); any table with that column and a similar
-    spread will do, such as the unfiltered input, whose scan is cheaper.
+    spread will do, such as the unfiltered input, whose scan is cheaper. A value
+    that fills several quantile slots (many rows sharing one first-column value,
+    such as a group of copies) is split further by the other order columns and a
+    row id, so no bucket holds much more than its share.
     """
-    if order:
-        n = buckets or _default_buckets(df)
-        num = df.withColumn(_ORDER_NUM, _as_number(df, order[0]))
-        source = num if bounds_from is None else \
-            bounds_from.select(_as_number(bounds_from, order[0]).alias(_ORDER_NUM))
-        shares = [i / n for i in range(1, n)]
-        accuracy = max(10000, 50 * n)
-        bounds = source.agg(F.percentile_approx(_ORDER_NUM, shares, accuracy).alias("b")).first().b if shares else []
-        splits = sorted({b for b in (bounds or []) if b not in (float("-inf"), float("inf"))})
-        if splits:
-            splits = [float("-inf"), *splits, float("inf")]
-            tagged = Bucketizer(splits=splits, inputCol=_ORDER_NUM, outputCol=_BUCKET).transform(num) \
-                .withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_ORDER_NUM)
-        else:
-            tagged = df.withColumn(_BUCKET, F.lit(0))
-        return tagged, [F.col(c).asc_nulls_first() for c in order]
-    # Any order will do: every row gets an id, and a hash of the id spreads rows
-    # over the buckets, so even one oversized input partition is split.
     n = buckets or _default_buckets(df)
-    tagged = df.withColumn(_SEQ, F.monotonically_increasing_id()) \
-        .withColumn(_BUCKET, F.pmod(F.xxhash64(_SEQ), F.lit(n)).cast("int"))
-    return tagged, [F.col(_SEQ)]
+    if not order:
+        # Any order will do: every row gets an id, and a hash of the id spreads rows
+        # over the buckets, so even one oversized input partition is split.
+        tagged = df.withColumn(_SEQ, F.monotonically_increasing_id()) \
+            .withColumn(_BUCKET, F.pmod(F.xxhash64(_SEQ), F.lit(n)).cast("int"))
+        return tagged, [F.col(_SEQ)]
+    num = df.withColumn(_ORDER_NUM, _as_number(df, order[0]))
+    source = num if bounds_from is None else \
+        bounds_from.select(_as_number(bounds_from, order[0]).alias(_ORDER_NUM))
+    shares = [i / n for i in range(1, n)]
+    accuracy = max(10000, 50 * n)
+    raw = source.agg(F.percentile_approx(_ORDER_NUM, shares, accuracy).alias("b")).first().b if shares else []
+    raw = [b for b in (raw or []) if b not in (float("-inf"), float("inf"))]
+    splits = sorted(set(raw))
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    if splits:
+        tagged = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol=_ORDER_NUM,
+                            outputCol=_BUCKET).transform(num).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    else:
+        tagged = num.withColumn(_BUCKET, F.lit(0))
+    heavy = {v: raw.count(v) - 1 for v in splits if raw.count(v) > 1}
+    if heavy:
+        tagged = tagged.withColumn(_SEQ, F.monotonically_increasing_id())
+        sub, top = _heavy_sub_buckets(tagged, order, heavy)
+        tagged = tagged.withColumn(_BUCKET, F.col(_BUCKET) * F.lit(top + 1) + sub)
+        order_cols = [*order_cols, F.col(_SEQ)]
+    return tagged.drop(_ORDER_NUM), order_cols
 
 
 def _key_match(left: DataFrame, right: DataFrame, key: str) -> Column:

@@ -102,3 +102,25 @@ def test_one_oversized_input_partition_is_spread(spark):
     df = spark.createDataFrame([("hot",)] * 500, "level STRING").coalesce(1)
     numbered = running_count(df, "level", buckets=8)
     assert sorted(r["count"] for r in numbered.collect()) == list(range(1, 501))
+
+
+def test_copies_and_shared_first_values_are_split(spark):
+    """A third of the rows are exact copies and another third share one first-column
+    value: counts stay exact and no bucket holds far more than its share."""
+    from logtally.operators.counts import _bucketed
+    rnd = random.Random(7)
+    rows = [(5, "h", 1, "hot") for _ in range(300)]
+    rows += [(9, f"h{rnd.randint(0, 50)}", rnd.randint(0, 99), rnd.choice(["hot", "a"])) for _ in range(300)]
+    rows += [(rnd.randint(0, 1000), f"h{rnd.randint(0, 50)}", rnd.randint(0, 99), rnd.choice(["hot", "b"]))
+             for _ in range(300)]
+    df = spark.createDataFrame(rows, "t BIGINT, host STRING, n BIGINT, level STRING").repartition(4)
+    order = ["t", "host", "n"]
+    got = Counter((r.t, r.host, r.n, r.level, r["count"]) for r in running_count(df, "level", order, buckets=8).collect())
+    seen, expected = Counter(), Counter()
+    for t, host, n, level in sorted(rows):
+        seen[level] += 1
+        expected[(t, host, n, level, seen[level])] += 1
+    assert got == expected
+    tagged, _ = _bucketed(df, order, 8)
+    sizes = [r["count"] for r in tagged.groupBy("_bucket", "level").count().collect()]
+    assert max(sizes) <= len(rows) / 4
