@@ -14,7 +14,8 @@ under that name. Every job sends ``{level,count}`` frames to the viewer at
 Options (before the job name): ``--per-record`` sends one update per counted
 line instead of one per changed key; ``--out DIR`` (a new folder) also stores
 the totals (and, for the file job, the rejected lines) under ``DIR``; ``--once`` makes the
-streaming jobs stop when the available input is read.
+streaming jobs stop when the available input is read; ``--max-per-trigger N``
+caps a micro-batch at N Kafka offsets or N landed files.
 """
 
 from __future__ import annotations
@@ -78,19 +79,22 @@ def file_job(spark: SparkSession, args: list[str], per_record: bool, out: str |
     run_file_job(spark, path, regex, int(index), tcp_connect(host, int(port)), per_record, out)
 
 
-def directory_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None, once: bool) -> None:
+def directory_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None, once: bool,
+                  max_per_trigger: int | None = None) -> None:
     uri, source, archive, bad, regex, index, host, port = args[:8]
     check_pattern(spark, regex, int(index))
     qualify = lambda p: p if "://" in p else uri.rstrip("/") + "/" + p.lstrip("/")
     work = out or new_work_dir(spark, "directory-job")
+    extra = {"files_per_trigger": max_per_trigger} if max_per_trigger else {}
     run_directory_job(spark, qualify(source), qualify(archive), qualify(bad), work, regex, int(index),
-                      tcp_connect(host, int(port)), per_record, available_now=once)
+                      tcp_connect(host, int(port)), per_record, available_now=once, **extra)
 
 
-def kafka_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None, once: bool) -> None:
+def kafka_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None, once: bool,
+              max_per_trigger: int | None = None) -> None:
     servers, topic, group_id, regex, index, host, port = args[:7]
     check_pattern(spark, regex, int(index))
-    lines = record_lines(stream_kafka(spark, servers, topic, group_id))
+    lines = record_lines(stream_kafka(spark, servers, topic, group_id, max_per_trigger))
     work = out or new_work_dir(spark, "kafka-job")
     run_key_counts(lines, work, regex, int(index), tcp_connect(host, int(port)), per_record, available_now=once)
 
@@ -100,6 +104,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--per-record", action="store_true")
     parser.add_argument("--out")
     parser.add_argument("--once", action="store_true")
+    parser.add_argument("--max-per-trigger", type=int)
     parser.add_argument("job")
     parser.add_argument("args", nargs="*")
     opts = parser.parse_args(argv)
@@ -113,9 +118,9 @@ def main(argv: list[str] | None = None) -> int:
     if opts.job == "file":
         file_job(spark, opts.args, opts.per_record, opts.out)
     elif opts.job == "directory":
-        directory_job(spark, opts.args, opts.per_record, opts.out, opts.once)
+        directory_job(spark, opts.args, opts.per_record, opts.out, opts.once, opts.max_per_trigger)
     else:
-        kafka_job(spark, opts.args, opts.per_record, opts.out, opts.once)
+        kafka_job(spark, opts.args, opts.per_record, opts.out, opts.once, opts.max_per_trigger)
     return 0
 
 
