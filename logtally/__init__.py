@@ -8,8 +8,9 @@ update messages, byte frames for a chart viewer, and chart-ready tables.
 Every operator is a ``DataFrame -> DataFrame`` function built from Spark SQL
 expressions, so batch and streaming inputs share the same code and Catalyst plans
 the work. Python runs on executors only where Spark has no built-in: gunzip of
-landed files, the Java modified UTF-8 codec of viewer frames, and regex group
-counting for argument checks.
+landed ``.gz`` files, the Java modified UTF-8 codec for viewer frames that are
+not plain UTF-8, bounded heavy-hitter summaries, and regex group counting for
+argument checks.
 """
 
 DEFAULT_PATTERN = r"\[([^\]\s]+)\s*\](.*)"
