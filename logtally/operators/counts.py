@@ -11,7 +11,9 @@ instead:
 1. Cut the order into balanced buckets: ``percentile_approx`` of the first order
    column gives the bounds (one cheap aggregate over that column), and a binary
    search on the JVM (``Bucketizer``) tags every row. The tags are a pure function
-   of the row, so every branch of the plan sees the same buckets.
+   of the row, so every branch of the plan sees the same buckets. A value that
+   fills several quantile slots (copies, a shared timestamp) is cut further by
+   the other order columns and a row id; only that value's rows pay for it.
 2. Aggregate per ``(bucket, key)``: a table of at most buckets x keys rows.
 3. Prefix-aggregate that small table per key over bucket order, giving each
    ``(bucket, key)`` the total of all earlier buckets.
