@@ -47,3 +47,9 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return True
+
+
+def remove_folder(path: str) -> None:
+    """Deletes a folder this job wrote earlier in the same run."""
+    filesystem, base = filesystem_of(path)
+    filesystem.delete_dir(base)

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.operators.counts import running_count
 from logtally.operators.views import scale_to_max
 from logtally.sources.publish import Connect, publish_counts
-from logtally.sources.storage import write_once
+from logtally.sources.storage import remove_folder, write_once
 
 TOTALS_SCHEMA = "level STRING, count BIGINT"
 
@@ -107,7 +107,14 @@ def _previous_totals(spark: SparkSession, state_dir: str, batch_id: int) -> Data
 
 def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = None,
                       key: str = "level") -> Callable[[DataFrame, int], None]:
-    """Numbers each batch's rows per key on top of the stored totals."""
+    """Numbers each batch's rows per key on top of the stored totals.
+
+    Only the previous totals version is ever read, so versions this handler
+    wrote earlier in the same run are removed once two newer ones exist; a
+    replayed batch still finds the version before it.
+    """
+    written: list[str] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(key).persist()
@@ -120,7 +127,11 @@ def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = No
             totals = prev.join(added, prev[key].eqNullSafe(added[key]), "full_outer").select(
                 F.coalesce(added[key], prev[key]).alias("level"),
                 (F.coalesce(F.col("_prev"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("count"))
-            write_once(totals, f"{state_dir}/version={batch_id}")
+            version = f"{state_dir}/version={batch_id}"
+            if write_once(totals, version):
+                written.append(version)
+            while len(written) > 2:
+                remove_folder(written.pop(0))
         finally:
             rows.unpersist()
         if connect is not None:

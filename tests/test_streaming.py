@@ -100,3 +100,14 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     handle(second, 1)
     got = sorted(tuple(r) for r in read_changelog(spark, f"{root}/updates").collect())
     assert got == [("INFO", 1), ("INFO", 2), ("INFO", 3), ("WARN", 1)]
+
+
+def test_old_totals_versions_are_removed_within_a_run(spark, scratch):
+    from logtally.streaming.counts import changelog_handler, read_changelog
+    root = "file:" + scratch
+    handle = changelog_handler(f"{root}/state", f"{root}/updates")
+    for batch_id in range(5):
+        handle(spark.createDataFrame([("INFO",), ("WARN",)], "level STRING"), batch_id)
+    assert sorted(os.listdir(os.path.join(scratch, "state"))) == ["version=3", "version=4"]
+    got = sorted(tuple(r) for r in read_changelog(spark, f"{root}/updates").collect())
+    assert got == sorted([("INFO", i) for i in range(1, 6)] + [("WARN", i) for i in range(1, 6)])
