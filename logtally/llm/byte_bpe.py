@@ -48,7 +48,7 @@ def split_pattern() -> str:
             f"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -16,7 +16,7 @@ ship_by_value(__name__)
 BATCH_CHARS = 1 << 20
 """Texts, and words for the tokenizer, are taken in batches of about this many characters."""
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 
 def batches_by_size(texts: Iterator[str], most: int = BATCH_CHARS) -> Iterator[list[str]]:

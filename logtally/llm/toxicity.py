@@ -41,6 +41,9 @@ def word_features(texts: pa.Array, hasher: SpanHasher) -> Iterator[np.ndarray]:
 
 AGAIN = np.int32(1 << 30)
 
+SCORED_TOGETHER = 500
+"""Texts whose features are held at a time."""
+
 
 class LinearModel(NamedTuple):
     """Logistic regression on the presence of some features and on given probabilities."""
@@ -174,7 +177,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | No
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = SpanHasher()
         for texts in columns:
-            found = chain.value.probabilities(list(word_features(texts, hasher)))
+            found = [np.empty((0, len(chain.value.models)))]
+            for at in range(0, len(texts), SCORED_TOGETHER):
+                found.append(chain.value.probabilities(list(word_features(texts[at:at + SCORED_TOGETHER], hasher))))
+            found = np.concatenate(found)
             yield lists(found.ravel(), [found.shape[1]] * len(texts))
 
     return docs.withColumn("scores", F.arrow_udf(score, "array<double>")(text_col)).withColumn(

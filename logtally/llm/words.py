@@ -19,7 +19,7 @@ ship_by_value(__name__)
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 """Texts are handled in runs of rows of about this many bytes; one longer text is a run of its own."""
 
 STEP = 0x9E3779B97F4A7C15
