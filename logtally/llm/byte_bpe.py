@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import lists
+from logtally.llm.tables import lists, prefer_small_batches
 from logtally.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -48,7 +48,7 @@ def split_pattern() -> str:
             f"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -106,15 +106,20 @@ class BytePairEncoder:
         return b"".join([i.to_bytes(4, "little") for i in ids if i >= 0])
 
     def _encode_piece(self, piece: str) -> bytes:
-        coded = self.pieces.get(piece)
+        """Ids of one piece, kept with the spaced words if it is one."""
+        spaced = len(piece) > 1 and piece[0] == " " and not piece[1].isspace()
+        known, name = (self.spaced, piece[1:]) if spaced else (self.pieces, piece)
+        coded = known.get(name)
         if coded is None:
             data = piece.encode()
             rank = self.ranks.get(data)
-            coded = self.pieces[piece] = self._merge(data) if rank is None else rank.to_bytes(4, "little")
+            coded = known[name] = self._merge(data) if rank is None else rank.to_bytes(4, "little")
         return coded
 
     def _encode_spaced(self, word: str) -> bytes | None:
         """Ids of a space and the word behind it; None if the words around it decide how it is cut."""
+        if word.isalpha():
+            return self._encode_piece(" " + word)
         if not word or word[0].isspace() or word[-1].isspace():
             return None
         return b"".join(map(self._encode_piece, self.split(" " + word)))
@@ -161,6 +166,7 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str | None = None):
     ``pattern`` cuts texts into pieces, by default ``split_pattern()``. Special tokens are
     ordinary text. Null and empty texts give an empty array.
     """
+    prefer_small_batches(spark)
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     pattern = pattern or split_pattern()
 
@@ -175,6 +181,7 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str | None = None):
 
 def decoder(spark: SparkSession, ranks_path: str):
     """Column function from an array of token ids to the bytes they stand for; null gives null."""
+    prefer_small_batches(spark)
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

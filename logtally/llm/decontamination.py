@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import hash_bits, lists, stored
+from logtally.llm.tables import hash_bits, lists, prefer_small_batches, stored
 from logtally.llm.words import PUNCTUATION, WHITE_SPACE, SpanHasher, find_words, join_hashes, text_runs
 from logtally.shipping import ship_by_value
 
@@ -147,6 +147,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     common phrases and are never reported. Executors hold ``2**filter_bits`` bits of seeds;
     with many more seeds than that the filter passes more hits, and the join still decides.
     """
+    prefer_small_batches(docs.sparkSession)
     items = stored(benchmark.select(F.col(item_col).cast("long").alias("item"), F.lower(item_text_col).alias("text"))
                    .where("item IS NOT NULL AND text IS NOT NULL")
                    .mapInArrow(_item_words(masks), "item long, item_words array<long>, seeds array<long>, places array<long>"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.components import connected_components
-from logtally.llm.tables import lists, stored
+from logtally.llm.tables import lists, prefer_small_batches, stored
 from logtally.llm.words import SpanHasher, find_words, join_hashes, mix, shingles, text_runs
 from logtally.shipping import ship_by_value
 
@@ -103,6 +103,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A pair just at the threshold is missed with a chance below one in 100,000 with the
     default bands; every candidate is confirmed on the whole sets.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(texts.mapInArrow(
         _sketches(shingle, bands, rows),

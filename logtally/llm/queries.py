@@ -14,6 +14,7 @@ from logtally.llm.quality import quality_rules
 from logtally.llm.repeated_passages import repeated_passages
 from logtally.llm.secret_scan import KINDS, secret_spans
 from logtally.llm.token_counts import token_counter
+from logtally.llm.tables import prefer_small_batches
 from logtally.llm.toxicity import toxicity
 from logtally.session import table_path
 
@@ -22,6 +23,7 @@ CONTEXT_TOKENS = 2048
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

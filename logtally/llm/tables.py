@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.session import new_work_dir
@@ -13,6 +13,17 @@ from logtally.shipping import ship_by_value
 ship_by_value(__name__)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Sends fewer texts to Python at a time, unless the session has sizes of its own.
+
+    Spark's usual 10,000 rows in a batch are meant for numbers; as texts they take
+    several times their size in every task, in the JVM and in Python.
+    """
+    for name, usual, small in (("maxRecordsPerBatch", "10000", "1000"), ("maxBytesPerBatch", str(64 << 20), str(16 << 20))):
+        if spark.conf.get(f"spark.sql.execution.arrow.{name}") == usual:
+            spark.conf.set(f"spark.sql.execution.arrow.{name}", small)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes a table to the job's shared folder and reads it back.
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.tables import prefer_small_batches
 from logtally.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -60,6 +61,7 @@ def token_counter(spark: SparkSession, tokenizer_path: str):
     texts; strings of special tokens inside them count as the library treats them by
     default. Null and empty texts have 0 tokens. Only lengths leave the encoding step.
     """
+    prefer_small_batches(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 

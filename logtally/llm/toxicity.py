@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import lists
+from logtally.llm.tables import lists, prefer_small_batches
 from logtally.llm.words import PUNCTUATION, WHITE_SPACE, SpanHasher, find_words, text_runs
 from logtally.shipping import ship_by_value
 
@@ -171,6 +171,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | No
     replaced. A null text counts as empty, repeated rows score alike, and without any
     labelled document nothing is toxic.
     """
+    prefer_small_batches(docs.sparkSession)
     chain = docs.sparkSession.sparkContext.broadcast(
         toxicity_model(docs, labels, categories or CATEGORIES, id_col, text_col, most))
 
