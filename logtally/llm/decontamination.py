@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import hash_bits, lists, prefer_small_batches, stored
+from logtally.llm.tables import hash_bits, lists, may_hold, prefer_small_batches, stored
 from logtally.llm.words import PUNCTUATION, WHITE_SPACE, SpanHasher, find_words, join_hashes, text_runs
 from logtally.shipping import ship_by_value
 
@@ -57,8 +57,6 @@ def _item_words(masks):
 
 def _hit_regions(masks, listed: np.ndarray, margin: int):
     """Regions of every text around windows whose seed may be one of an item."""
-    shift = np.uint64(64 - (len(listed).bit_length() - 1))
-
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
@@ -69,7 +67,7 @@ def _hit_regions(masks, listed: np.ndarray, margin: int):
                 hashes = hasher(run.data, found.starts, found.ends)
                 hits = []
                 for _, seed in _seeds(hashes, masks):
-                    place = np.flatnonzero(listed[seed >> shift])
+                    place = np.flatnonzero(may_hold(listed, seed))
                     hits.append((place, seed[place]))
                 place = np.concatenate([p for p, _ in hits])
                 seed = np.concatenate([s for _, s in hits])
@@ -133,7 +131,7 @@ def _check(least: int, percent: int):
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", least: int = 12,
-                       percent: int = 70, masks=MASKS, margin: int = MARGIN, filter_bits: int = 24) -> DataFrame:
+                       percent: int = 70, masks=MASKS, margin: int = MARGIN, filter_bits: int = 23) -> DataFrame:
     """Benchmark items that occur in texts, also with some words changed.
 
     Returns ``(doc_id, item_id, n_matches, first_word, last_word)``, one row for each

@@ -42,15 +42,26 @@ def lists(values: np.ndarray, lengths) -> pa.ListArray:
 
 
 def hash_bits(hashes: Column | str, bits: int, frame: DataFrame) -> np.ndarray:
-    """Bit table with the top ``bits`` bits of every 64-bit hash of a column set.
+    """Bloom filter of the 64-bit hashes in a column, for ``may_hold``: two bits for each.
 
     Spark combines the bits per task, so the driver receives at most ``2**bits`` bits
     however many hashes there are.
     """
-    place = F.shiftrightunsigned(hashes, 64 - bits)
-    words = (frame.select(F.shiftright(place, 6).alias("word"),
+    both = F.array(F.shiftrightunsigned(hashes, 64 - bits), F.shiftrightunsigned(F.shiftleft(hashes, bits), 64 - bits))
+    place = F.col("place")
+    words = (frame.select(F.explode(both).alias("place")).select(F.shiftright(place, 6).alias("word"),
                           F.expr("1L").alias("one"), F.pmod(place, F.lit(64)).cast("int").alias("bit"))
              .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("set")).toArrow())
     table = np.zeros(max(1, (1 << bits) >> 6), np.int64)
     table[words["word"].to_numpy()] = words["set"].to_numpy()
     return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
+
+
+def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False for hashes that are surely not in the filter."""
+    bits = len(table).bit_length() - 1
+    rest = np.uint64(64 - bits)
+    possible = table[hashes >> rest]
+    at = np.flatnonzero(possible)
+    possible[at] = table[(hashes[at] << np.uint64(bits)) >> rest]
+    return possible
