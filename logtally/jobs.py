@@ -12,8 +12,11 @@ under that name. Every job sends ``{level,count}`` frames to the viewer at
 ``HOST:PORT``.
 
 Options (before the job name): ``--per-record`` sends one update per counted
-line instead of one per changed key; ``--out DIR`` (a new folder) also stores
-the totals (and, for the file job, the rejected lines) under ``DIR``; ``--once`` makes the
+line instead of one per changed key; ``--out DIR`` stores the job's results under
+``DIR``: for the file job, a new folder for totals and rejected lines; for the
+streaming jobs, the folder with their progress and counts, which the next start of the
+job goes on from. Without it, streaming jobs keep a folder for their run name, or for
+their arguments, below ``spark.checkpoint.dir``. ``--once`` makes the
 streaming jobs stop when the available input is read; ``--max-per-trigger N``
 caps a micro-batch at N Kafka offsets or N landed files.
 """
@@ -21,6 +24,8 @@ caps a micro-batch at N Kafka offsets or N landed files.
 from __future__ import annotations
 
 import argparse
+import hashlib
+import json
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +34,7 @@ from logtally.functions.regex import check_pattern
 from logtally.operators.counts import count_by_key, running_count
 from logtally.operators.extract import extract_key, rejected_lines
 from logtally.plans.submissions import check_arguments
-from logtally.session import RECOMMENDED_CONF, new_work_dir
+from logtally.session import RECOMMENDED_CONF, lasting_dir
 from logtally.sources.kafka import record_lines, stream_kafka
 from logtally.sources.publish import publish_counts, tcp_connect
 from logtally.sources.text import read_lines
@@ -79,23 +84,29 @@ def file_job(spark: SparkSession, args: list[str], per_record: bool, out: str |
     run_file_job(spark, path, regex, int(index), tcp_connect(host, int(port)), per_record, out)
 
 
-def directory_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None, once: bool,
+def job_folder(spark: SparkSession, job: str, args: list[str], per_record: bool) -> str | None:
+    """Work folder of a streaming job: the same for every start under one run name, or with the same arguments."""
+    position = RUN_NAME_POSITION[job]
+    name = args[position - 1:position] or args
+    digest = hashlib.sha256(json.dumps([job, per_record, name]).encode()).hexdigest()
+    return lasting_dir(spark, f"{job}-{digest[:16]}")
+
+
+def directory_job(spark: SparkSession, args: list[str], per_record: bool, work: str, once: bool,
                   max_per_trigger: int | None = None) -> None:
     uri, source, archive, bad, regex, index, host, port = args[:8]
     check_pattern(spark, regex, int(index))
     qualify = lambda p: p if "://" in p else uri.rstrip("/") + "/" + p.lstrip("/")
-    work = out or new_work_dir(spark, "directory-job")
     extra = {"files_per_trigger": max_per_trigger} if max_per_trigger else {}
     run_directory_job(spark, qualify(source), qualify(archive), qualify(bad), work, regex, int(index),
                       tcp_connect(host, int(port)), per_record, available_now=once, **extra)
 
 
-def kafka_job(spark: SparkSession, args: list[str], per_record: bool, out: str | None, once: bool,
+def kafka_job(spark: SparkSession, args: list[str], per_record: bool, work: str, once: bool,
               max_per_trigger: int | None = None) -> None:
     servers, topic, group_id, regex, index, host, port = args[:7]
     check_pattern(spark, regex, int(index))
     lines = record_lines(stream_kafka(spark, servers, topic, group_id, max_per_trigger))
-    work = out or new_work_dir(spark, "kafka-job")
     run_key_counts(lines, work, regex, int(index), tcp_connect(host, int(port)), per_record, available_now=once)
 
 
@@ -117,10 +128,13 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     if opts.job == "file":
         file_job(spark, opts.args, opts.per_record, opts.out)
-    elif opts.job == "directory":
-        directory_job(spark, opts.args, opts.per_record, opts.out, opts.once, opts.max_per_trigger)
-    else:
-        kafka_job(spark, opts.args, opts.per_record, opts.out, opts.once, opts.max_per_trigger)
+        return 0
+    work = opts.out or job_folder(spark, opts.job, opts.args, opts.per_record)
+    if not work:
+        print(f"{opts.job}: name a folder for progress and counts with --out or spark.checkpoint.dir", file=sys.stderr)
+        return 2
+    job = directory_job if opts.job == "directory" else kafka_job
+    job(spark, opts.args, opts.per_record, work, opts.once, opts.max_per_trigger)
     return 0
 
 

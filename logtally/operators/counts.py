@@ -35,6 +35,11 @@ _BUCKET = "_bucket"
 _SEQ = "_seq"
 _BASE = "_base"
 _ORDER_NUM = "_order_num"
+_HAS_KEY = "_has_key"
+_KEY = "_key"
+
+_GROUP = [_BUCKET, _HAS_KEY, _KEY]
+"""What rows are joined and numbered by: the same columns, so that one shuffle serves both."""
 
 
 def count_by_key(df: DataFrame, key: str = "level", out: str = "count") -> DataFrame:
@@ -166,8 +171,10 @@ def _bucketed(df: DataFrame, order: list[str] | None, buckets: int | None,
     return tagged.drop(_ORDER_NUM), order_cols
 
 
-def _key_match(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return (left[_BUCKET] == right[_BUCKET]) & left[key].eqNullSafe(right[key])
+def _keyed(df: DataFrame, key: str) -> DataFrame:
+    """The key as two columns that are never null, so that plain equality finds null keys too."""
+    has, value = _null_safe(df, key)
+    return df.withColumns({_HAS_KEY: has, _KEY: value})
 
 
 def running_count(df: DataFrame, key: str = "level", order: list[str] | None = None,
@@ -183,22 +190,20 @@ def running_count(df: DataFrame, key: str = "level", order: list[str] | None = N
     per-bucket table, never joined to the rows themselves.
     """
     tagged, order_cols = _bucketed(df, order, buckets, bounds_from)
-    per_bucket = tagged.groupBy(_BUCKET, key).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy(_BUCKET) \
+    tagged = _keyed(tagged, key)
+    per_bucket = tagged.groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(_HAS_KEY, _KEY).orderBy(_BUCKET) \
         .rowsBetween(Window.unboundedPreceding, -1)
     bases = per_bucket.select(
-        F.col(_BUCKET), F.col(key),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_BASE))
+        *_GROUP, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_BASE))
     if start is not None:
-        s = start.select(F.col(key).alias("_skey"), F.col("count").alias("_start"))
-        bases = bases.join(s, bases[key].eqNullSafe(s["_skey"]), "left").select(
-            _BUCKET, key, (F.col(_BASE) + F.coalesce(F.col("_start"), F.lit(0))).alias(_BASE))
-    b = bases.alias("_b")
-    t = tagged.alias("_t")
-    joined = t.join(b, _key_match(t, b, key)).select("_t.*", F.col(f"_b.{_BASE}"))
-    within = Window.partitionBy(_BUCKET, key).orderBy(*order_cols)
+        reached = _keyed(start, key).select(_HAS_KEY, _KEY, F.col("count").alias("_start"))
+        bases = bases.join(reached, [_HAS_KEY, _KEY], "left").select(
+            *_GROUP, (F.col(_BASE) + F.coalesce(F.col("_start"), F.lit(0))).alias(_BASE))
+    joined = tagged.join(bases, _GROUP)
+    within = Window.partitionBy(*_GROUP).orderBy(*order_cols)
     result = joined.withColumn(out, F.col(_BASE) + F.row_number().over(within))
-    return result.drop(_BUCKET, _SEQ, _BASE)
+    return result.drop(*_GROUP, _SEQ, _BASE)
 
 
 def running_max_before(df: DataFrame, value: str, key: str = "level",
@@ -206,14 +211,13 @@ def running_max_before(df: DataFrame, value: str, key: str = "level",
                        buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Every row with the largest ``value`` of earlier rows of its key (null if none)."""
     tagged, order_cols = _bucketed(df, order, buckets, bounds_from)
-    per_bucket = tagged.groupBy(_BUCKET, key).agg(F.max(value).alias("_m"))
-    earlier = Window.partitionBy(key).orderBy(_BUCKET) \
+    tagged = _keyed(tagged, key)
+    per_bucket = tagged.groupBy(*_GROUP).agg(F.max(value).alias("_m"))
+    earlier = Window.partitionBy(_HAS_KEY, _KEY).orderBy(_BUCKET) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_bucket.select(F.col(_BUCKET), F.col(key), F.max("_m").over(earlier).alias(_BASE))
-    b = bases.alias("_b")
-    t = tagged.alias("_t")
-    joined = t.join(b, _key_match(t, b, key)).select("_t.*", F.col(f"_b.{_BASE}"))
-    within = Window.partitionBy(_BUCKET, key).orderBy(*order_cols) \
+    bases = per_bucket.select(*_GROUP, F.max("_m").over(earlier).alias(_BASE))
+    joined = tagged.join(bases, _GROUP)
+    within = Window.partitionBy(*_GROUP).orderBy(*order_cols) \
         .rowsBetween(Window.unboundedPreceding, -1)
     result = joined.withColumn(out, F.greatest(F.col(_BASE), F.max(value).over(within)))
-    return result.drop(_BUCKET, _SEQ, _BASE)
+    return result.drop(*_GROUP, _SEQ, _BASE)

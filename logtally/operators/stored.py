@@ -2,21 +2,21 @@
 
 A stored table lives in one folder as successive versions, one per applied
 batch: ``<order>_<batch key>``. Applying a batch writes the merged table as the
-next version; Spark's commit marker on that folder is the commit point. A re-run
-lists the committed versions, resumes from the last one and skips batches
-already applied; a version left half-written by a stopped run has no marker and
-is written again. Each version is read back from storage, which also cuts the
+next version, which counts once it is complete. A re-run lists the complete
+versions, resumes from the last one and skips batches already applied; a version
+that a stopped run left half written is written again. Each version is read back from storage, which also cuts the
 lineage between batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.sources.storage import write_once
+from logtally.sources.storage import complete_attempts, write_attempt
 
 Merge = Callable[[DataFrame | None, DataFrame, str], DataFrame]
 
@@ -29,21 +29,11 @@ def utc_day(ts: Column) -> Column:
 
 
 def _applied(root: str) -> list[tuple[int, str, str]]:
-    """``(order, batch key, path)`` of every committed version, in order."""
-    from pyarrow import fs as pafs
-    from urllib.parse import unquote
-    from logtally.sources.storage import committed, filesystem_of
-    filesystem, base = filesystem_of(root)
-    infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    """``(order, batch key, path)`` of every complete version, in order."""
     found = []
-    for info in infos:
-        name = info.base_name
-        if info.type != pafs.FileType.Directory or "_" not in name or not name.split("_", 1)[0].isdigit():
-            continue
-        path = f"{root}/{name}"
-        if committed(path):
-            order, key = name.split("_", 1)
-            found.append((int(order), unquote(key), path))
+    for name, path in complete_attempts(root).items():
+        order, _, key = name.partition("_")
+        found.append((int(order), unquote(key), path))
     return sorted(found)
 
 
@@ -55,7 +45,6 @@ def apply_batches(spark: SparkSession, root: str,
     ``batches`` yields ``(batch key, function returning the batch's rows)``.
     ``merge(stored or None, batch rows, batch key)`` returns the new table.
     """
-    from urllib.parse import quote
     log = _applied(root)
     done = {key for _, key, _ in log}
     current = spark.read.parquet(log[-1][2]) if log else None
@@ -63,8 +52,7 @@ def apply_batches(spark: SparkSession, root: str,
     for key, rows in batches:
         if key in done:
             continue
-        version = f"{root}/{order:06d}_{quote(key, safe='')}"
-        write_once(merge(current, rows(), key), version)
+        version = write_attempt(merge(current, rows(), key), f"{root}/{order:06d}_{quote(key, safe='')}")
         current = spark.read.parquet(version)
         done.add(key)
         order += 1

@@ -1,15 +1,14 @@
 """A likely level for lines the pattern rejects, learned from lines it matches.
 
-A multinomial naive Bayes model over lower-cased letter words: matched lines
-are the training documents and their extracted keys the classes (keys with too
-little support are left out). Everything is joins and aggregates:
-
-* the model is a sparse ``(token, level, log(n + 1))`` table plus one row per
-  class holding its log prior and ``log(tokens of the class + vocabulary)``;
-* a line's score for a class is ``prior - L * log_den + sum(log(n + 1))`` over
-  its ``L`` tokens, so only the (token, class) pairs seen in training need a join,
-  and the best class with no shared token comes from the few class rows, inlined
-  as a literal array and maximised per line on the JVM;
+A naive Bayes model over lower-cased letter words, with the extracted keys as classes.
+A level's word frequencies are smoothed with those of all lines, so any level can be
+guessed, however rare, but none wins on words that say nothing about it:
+
+* one pass over the matched lines counts words per level; the model is made from that
+  small table: per word and level a weight, and per level a start value and a cost for
+  every word of a line;
+* words that no matched line has are ignored, and so are levels that share no word with
+  a line, unless none does: then the most frequent level is the guess;
 * distinct rejected texts are scored once and joined back to their rows.
 """
 
@@ -21,63 +20,64 @@ from pyspark.sql import functions as F
 from logtally import DEFAULT_INDEX, DEFAULT_PATTERN
 from logtally.operators.extract import extract_key, rejected_lines
 from logtally.plans.log_lines import log_lines
+from logtally.session import new_work_dir
 
 TOKEN_SPLIT = r"[^\p{L}]+"
 """Tokens are runs of letters; digits, ids and punctuation carry no level."""
 
+LINE = ""
+"""Stands for the line itself among its words, to count lines along with words."""
+
+BACKGROUND = 50.0
+"""Words of all lines' mixture that every level counts as having seen."""
+
 
 def tokens(line: Column) -> Column:
     return F.filter(F.split(F.lower(line), TOKEN_SPLIT), lambda t: t != F.lit(""))
 
 
-def train_level_model(matched: DataFrame, min_share: float = 0.01, min_lines: int = 5):
-    """``(classes, weights)`` learned from rows with ``line`` and ``level``.
+def train_level_model(matched: DataFrame, folder: str | None = None) -> DataFrame:
+    """The model ``token, levels`` learned from rows with ``line`` and ``level``.
+
+    ``levels`` has, for each level seen with the token, its name, the token's weight and
+    the level's start value and cost per word. The word counts are stored in ``folder``.
+    """
+    spark = matched.sparkSession
+    folder = folder or new_work_dir(spark, "level-words")
+    words = F.array_append(tokens(F.col("line")), F.lit(LINE))
+    matched.select("level", F.explode(words).alias("token")).groupBy("token", "level").agg(
+        F.count(F.lit(1)).alias("n")).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+
+    is_line = F.col("token") == LINE
+    per_level = counts.groupBy("level").agg(F.sum(F.when(is_line, F.col("n"))).alias("lines"),
+                                            F.coalesce(F.sum(F.when(~is_line, F.col("n"))), F.lit(0)).alias("words"))
+    total = per_level.agg(F.sum("lines").alias("lines"), F.sum("words").alias("words")).first()
+    levels = per_level.select("level", F.log(F.col("lines") / F.lit(float(total.lines or 1))).alias("start"),
+                              F.log(F.col("words") + F.lit(BACKGROUND)).alias("cost"))
+    overall = counts.groupBy("token").agg((F.sum("n") / F.lit(float(total.words or 1))).alias("share"))
+    weight = F.when(is_line, F.lit(0.0)).otherwise(F.log1p(F.col("n") / (F.lit(BACKGROUND) * F.col("share"))))
+    return counts.join(overall, "token").join(levels, "level").groupBy("token").agg(
+        F.collect_list(F.struct("level", weight.alias("weight"), "start", "cost")).alias("levels"))
+
+
+def guess_levels(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """``line, guessed_level, score`` for every distinct ``line`` of ``texts``.
 
-    ``classes`` is a small list of ``(level, log_prior, log_den)``; ``weights`` a
-    DataFrame ``token, level, w``.
+    Without any trained level, both are null.
     """
-    docs = matched.groupBy("level").agg(F.count(F.lit(1)).alias("docs"))
-    total_docs = docs.agg(F.sum("docs")).first()[0] or 0
-    floor = max(min_lines, min_share * total_docs)
-    kept = docs.where(F.col("docs") >= floor)
-    counts = matched.select("level", F.explode(tokens(F.col("line"))).alias("token")) \
-        .join(kept.select("level"), "level") \
-        .groupBy("token", "level").agg(F.count(F.lit(1)).alias("n"))
-    vocab = counts.select("token").distinct().count()
-    per_class = counts.groupBy("level").agg(F.sum("n").alias("t"))
-    stats = kept.join(per_class, "level", "left").select(
-        "level",
-        F.log(F.col("docs") / F.lit(max(total_docs, 1))).alias("log_prior"),
-        F.log(F.coalesce(F.col("t"), F.lit(0)) + F.lit(vocab)).alias("log_den"))
-    classes = [(r.level, r.log_prior, r.log_den) for r in stats.collect()]
-    weights = counts.select("token", "level", F.log1p(F.col("n")).alias("w"))
-    return classes, weights
-
-
-def guess_levels(classes, weights: DataFrame, texts: DataFrame) -> DataFrame:
-    """``line, guessed_level, score`` for every distinct ``line`` of ``texts``."""
-    if not classes:
-        return texts.select("line").distinct().select(
-            "line", F.lit(None).cast("string").alias("guessed_level"), F.lit(None).cast("double").alias("score"))
-    spark = texts.sparkSession
-    distinct = texts.select("line").distinct().withColumn("_toks", tokens(F.col("line"))) \
-        .withColumn("_len", F.size("_toks"))
-    class_arr = F.array(*[F.struct(F.lit(lv).alias("level"), F.lit(float(p)).alias("p"),
-                                   F.lit(float(d)).alias("d")) for lv, p, d in classes])
-    baseline = F.array_max(F.transform(class_arr, lambda c: F.struct(
-        (c["p"] - F.col("_len") * c["d"]).alias("score"), c["level"].alias("level"))))
-    with_base = distinct.withColumn("_base", baseline)
-    cls = spark.createDataFrame(classes, "level STRING, p DOUBLE, d DOUBLE")
-    sparse = with_base.select("line", "_len", F.explode("_toks").alias("token")) \
-        .join(weights, "token") \
-        .groupBy("line", "_len", "level").agg(F.sum("w").alias("_sw")) \
-        .join(F.broadcast(cls), "level") \
-        .select("line", F.struct((F.col("p") - F.col("_len") * F.col("d") + F.col("_sw")).alias("score"),
-                                 F.col("level")).alias("_cand"))
-    best_sparse = sparse.groupBy("line").agg(F.max("_cand").alias("_best"))
-    joined = with_base.join(best_sparse, "line", "left")
-    best = F.greatest(F.col("_base"), F.col("_best"))
-    return joined.select("line", best["level"].alias("guessed_level"), best["score"].alias("score"))
+    distinct = texts.select("line").distinct()
+    known = distinct.select("line", F.explode(tokens(F.col("line"))).alias("token")).join(
+        model.where(F.col("token") != LINE), "token").groupBy("line").agg(
+        F.count(F.lit(1)).alias("known"), F.flatten(F.collect_list("levels")).alias("levels"))
+    scored = known.select("line", "known", F.inline("levels")).groupBy("line", "level").agg(
+        (F.first("start") + F.sum("weight") - F.first("known") * F.first("cost")).alias("score"))
+    best = scored.groupBy("line").agg(F.max(F.struct("score", "level")).alias("best"))
+    usual = model.where(F.col("token") == LINE).select(F.inline("levels")).agg(
+        F.max(F.struct(F.col("start").alias("score"), F.col("level"))).alias("usual"))
+    picked = F.coalesce(F.col("best"), usual.scalar())
+    return distinct.join(best, "line", "left").select(
+        "line", picked["level"].alias("guessed_level"), picked["score"].alias("score"))
 
 
 def unmatched_line_level_guess(spark: SparkSession, tables_dir: str,
@@ -85,8 +85,7 @@ def unmatched_line_level_guess(spark: SparkSession, tables_dir: str,
     """Every rejected row of log_lines with the level a model trained on the
     matched rows finds most likely: host, file_path, line_no, line, guessed_level, score."""
     rows = log_lines(spark, tables_dir).select("host", "file_path", "line_no", "line")
-    classes, weights = train_level_model(extract_key(rows.select("line"), pattern, index))
+    model = train_level_model(extract_key(rows.select("line"), pattern, index))
     rejects = rejected_lines(rows, pattern, index)
-    guesses = guess_levels(classes, weights, rejects)
-    return rejects.join(guesses, "line").select("host", "file_path", "line_no", "line",
-                                                "guessed_level", "score")
+    return rejects.join(guess_levels(model, rejects), "line").select(
+        "host", "file_path", "line_no", "line", "guessed_level", "score")

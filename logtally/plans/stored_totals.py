@@ -16,6 +16,7 @@ from logtally.operators.stored import apply_batches, merge_totals, utc_day
 from logtally.operators.extract import extract_key
 from logtally.plans.log_lines import log_lines
 from logtally.session import new_work_dir
+from logtally.sources.storage import write_attempt
 
 INCREMENTAL_LEVEL_TOTALS_SQL = r"""
 SELECT level, count(*) AS count, max(day) AS last_day
@@ -35,9 +36,8 @@ def incremental_level_totals(spark: SparkSession, tables_dir: str, root: str | N
     root = root or new_work_dir(spark, "level-totals")
     rows = log_lines(spark, tables_dir).select("read_at", "line")
     extracted = extract_key(rows).select(utc_day(F.col("read_at")).alias("day"), "level")
-    extracted.groupBy("day", "level").agg(F.count(F.lit(1)).alias("count")) \
-        .write.partitionBy("day").parquet(f"{root}/daily")
-    daily = spark.read.parquet(f"{root}/daily")
+    per_day = extracted.groupBy("day", "level").agg(F.count(F.lit(1)).alias("count"))
+    daily = spark.read.parquet(write_attempt(per_day, f"{root}/daily", ["day"]))
     days = [r.day for r in daily.select("day").distinct().orderBy("day").collect()]
 
     def day_batch(day: dt.date):

@@ -75,6 +75,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/logtally/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str | None:
+    """The folder that every run of the job called ``name`` continues in.
+
+    It lies below the folder set in ``spark.checkpoint.dir``; None without that setting.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{root.rstrip('/')}/logtally/{name}" if root else None
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -1,52 +1,72 @@
-"""Write-once folders: how replayed batches stay idempotent without deleting.
+"""Folders that keep a result whole when a run stops and its work is done again.
 
-A batch's output goes to a folder named after the batch. If a run stops after
-the folder was committed (Spark writes ``_SUCCESS`` at job commit) and the batch
-is replayed, the replay finds the folder committed and skips the write: the
-batch is deterministic, so the stored rows are already the right ones. Nothing
-is overwritten or removed.
+Every write of a result goes to a folder of its own, ``attempt=<id>`` below the
+result's folder, and counts once Spark has put its ``_SUCCESS`` marker there. Work
+that is replayed after a stop writes a further attempt; readers take one attempt with
+a marker and never see what a stopped run left half written. Nothing is overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from logtally.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+MARKER = "_SUCCESS"
+
 
 def filesystem_of(path: str):
-    """pyarrow file system and path for a ``file:``, scheme or plain path."""
+    """pyarrow file system and path for a ``file:``, scheme or plain path.
+
+    Only the scheme and authority are read as a URI, so names may hold any character.
+    """
     from pyarrow import fs as pafs
-    uri = path
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    elif "://" not in uri:
-        uri = "file://" + uri
-    return pafs.FileSystem.from_uri(uri)
+    scheme, separator, rest = path.partition("://")
+    if not separator:
+        return pafs.LocalFileSystem(), path.removeprefix("file:")
+    authority, _, tail = rest.partition("/")
+    if scheme == "file":
+        return pafs.LocalFileSystem(), f"/{tail}"
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    filesystem, base = pafs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return filesystem, f"{base.rstrip('/')}/{tail}"
 
 
-def committed(path: str) -> bool:
-    """True when a Spark write to ``path`` has committed."""
-    from pyarrow import fs as pafs
-    filesystem, base = filesystem_of(path)
-    return filesystem.get_file_info(f"{base}/_SUCCESS").type == pafs.FileType.File
+def write_attempt(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
+    """Writes ``df`` as Parquet to a new attempt below ``folder``; returns its path."""
+    path = f"{folder}/attempt={uuid.uuid4().hex}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return path
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
-    """Writes ``df`` as Parquet to ``path`` unless a committed write is already there.
+def complete_attempts(folder: str) -> dict[str, str]:
+    """Path of one complete attempt of every result below ``folder``, by the result's name.
 
-    Returns True when it wrote. An earlier attempt that failed before its commit
-    left no visible files, so appending writes the rows exactly once.
+    A result right at ``folder`` has the empty name.
     """
-    if committed(path):
-        return False
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return True
+    from pyarrow import fs as pafs
+    filesystem, base = filesystem_of(folder)
+    base = base.rstrip("/")
+    found = {}
+    for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
+        result, _, attempt = info.path[len(base):].removesuffix(f"/{MARKER}").rpartition("/")
+        if info.base_name == MARKER and attempt.startswith("attempt="):
+            found[result.strip("/")] = max(attempt, found.get(result.strip("/"), ""))
+    return {name: "/".join(filter(None, [folder.rstrip("/"), name, attempt])) for name, attempt in found.items()}
+
+
+def read_results(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows of one complete attempt of every ``name=value`` result below ``folder``,
+    with the name as a column; no rows if there is none. ``schema`` has all columns."""
+    paths = sorted(complete_attempts(folder).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
 
 
 def remove_folder(path: str) -> None:

@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+ANY_AGE = "100000d"
+"""Reads files however much older they are than the newest one: copied and restored
+files often carry old dates, and one date far in the future would block all others."""
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str | StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams a folder of Parquet files, or one Parquet file, with a fixed schema."""
     folder, glob = path, None
     if path.rstrip("/").endswith(".parquet"):
         folder, glob = path.rstrip("/").rsplit("/", 1)
-    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -11,12 +11,12 @@ Spark's keyed state would give each key's rows of a batch to one task, so here
 the state is a per-key totals table kept in the checkpoint folder, one version
 per batch id. Each micro-batch reads the previous version, numbers its own rows
 per key with the skew-safe running count, writes its updates and the new totals
-version, both under its batch id. A replayed batch finds its committed
-folders and leaves them as they are, so it neither loses nor repeats counts.
+version, both under its batch id.
 
-Both modes write their output under the batch id (``batch_id=N``) once: a
-replayed batch whose output is already committed skips the write, so nothing is
-counted twice. Each batch's updates can also be published to the viewer.
+Both modes write their output under the batch id (``batch_id=N``). A batch that is
+replayed after a stop is computed and written again as a further attempt, so
+Spark's state always follows; readers take one complete attempt of every batch, so
+nothing is counted twice. Each batch's updates can also be published to the viewer.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.operators.counts import running_count
 from logtally.operators.views import scale_to_max
 from logtally.sources.publish import Connect, publish_counts
-from logtally.sources.storage import remove_folder, write_once
+from logtally.sources.storage import complete_attempts, read_results, remove_folder, write_attempt
 
 TOTALS_SCHEMA = "level STRING, count BIGINT"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Stores one micro-batch's output under its batch id, once."""
-    write_once(df, f"{folder}/batch_id={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Stores one micro-batch's output under its batch id; returns it as stored."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_attempt(df, f"{folder}/batch_id={batch_id}"))
 
 
 def start(query_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -73,9 +73,9 @@ def key_totals(keys: DataFrame, key: str = "level") -> DataFrame:
 def totals_handler(changelog_dir: str, connect: Connect | None = None) -> Callable[[DataFrame, int], None]:
     """Writes each batch's changed totals under its batch id and publishes them."""
     def handle(updates: DataFrame, batch_id: int) -> None:
-        write_batch(updates, changelog_dir, batch_id)
+        stored = write_batch(updates, changelog_dir, batch_id)
         if connect is not None:
-            publish_counts(updates.sparkSession.read.parquet(f"{changelog_dir}/batch_id={batch_id}"), connect)
+            publish_counts(stored, connect)
     return handle
 
 
@@ -87,22 +87,21 @@ def start_totals(keys: DataFrame, checkpoint: str, changelog_dir: str,
 
 def latest_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Current total per key: its update from the latest batch that changed it."""
-    try:
-        log = spark.read.parquet(changelog_dir)
-    except Exception:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
+    log = read_results(spark, changelog_dir, f"{TOTALS_SCHEMA}, batch_id INT")
     return log.groupBy("level").agg(F.max_by("count", "batch_id").alias("count"))
 
 
 # -- per-record mode -------------------------------------------------------------------
 
 def _previous_totals(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    if batch_id > 0:
-        try:
-            return spark.read.parquet(f"{state_dir}/version={batch_id - 1}")
-        except Exception:
-            pass
-    return spark.createDataFrame([], TOTALS_SCHEMA)
+    """Totals after the batch before; only the first batch has none."""
+    if batch_id == 0:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    version = f"{state_dir}/version={batch_id - 1}"
+    stored = complete_attempts(version)
+    if not stored:
+        raise FileNotFoundError(f"no complete totals in {version}, so counts cannot go on from there")
+    return spark.read.schema(TOTALS_SCHEMA).parquet(stored[""])
 
 
 def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = None,
@@ -121,21 +120,19 @@ def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = No
         try:
             prev = _previous_totals(spark, state_dir, batch_id)
             numbered = running_count(rows, key, start=prev.withColumnRenamed("level", key))
-            write_batch(numbered.select(F.col(key).alias("level"), "count"), out_dir, batch_id)
+            updates = write_batch(numbered.select(F.col(key).alias("level"), "count"), out_dir, batch_id)
             prev = prev.withColumnRenamed("count", "_prev")
             added = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_add"))
             totals = prev.join(added, prev[key].eqNullSafe(added[key]), "full_outer").select(
                 F.coalesce(added[key], prev[key]).alias("level"),
                 (F.coalesce(F.col("_prev"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("count"))
-            version = f"{state_dir}/version={batch_id}"
-            if write_once(totals, version):
-                written.append(version)
+            written.append(write_attempt(totals, f"{state_dir}/version={batch_id}"))
             while len(written) > 2:
                 remove_folder(written.pop(0))
         finally:
             rows.unpersist()
         if connect is not None:
-            publish_counts(spark.read.parquet(f"{out_dir}/batch_id={batch_id}"), connect, per_record=True)
+            publish_counts(updates, connect, per_record=True)
     return handle
 
 
@@ -147,10 +144,8 @@ def start_changelog(keys: DataFrame, checkpoint: str, state_dir: str, out_dir: s
 
 
 def read_changelog(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(out_dir).select("level", "count")
-    except Exception:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
+    """Every update written so far."""
+    return read_results(spark, out_dir, f"{TOTALS_SCHEMA}, batch_id INT").select("level", "count")
 
 
 # -- chart view kept current ------------------------------------------------------------
@@ -170,6 +165,6 @@ def start_chart_view(keys: DataFrame, checkpoint: str, view_dir: str, panel_heig
 
 def current_view(spark: SparkSession, view_dir: str) -> DataFrame:
     """The view written by the latest batch."""
-    views = spark.read.parquet(view_dir)
+    views = read_results(spark, view_dir, "level STRING, count BIGINT, ratio DOUBLE, height INT, batch_id INT")
     last = views.agg(F.max("batch_id")).scalar()
     return views.where(F.col("batch_id") == last).drop("batch_id")

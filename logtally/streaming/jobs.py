@@ -21,7 +21,8 @@ from logtally import DEFAULT_INDEX, DEFAULT_PATTERN
 from logtally.operators.extract import extract_key
 from logtally.sources.landed import BINARY_FILE_SCHEMA, file_lines, quarantine_directory
 from logtally.sources.publish import Connect
-from logtally.sources.storage import filesystem_of
+from logtally.sources.tables import ANY_AGE
+from logtally.sources.storage import filesystem_of, read_results
 from logtally.streaming.counts import (latest_totals, read_changelog, run, start, start_changelog,
                                        start_totals, write_batch)
 
@@ -70,7 +71,7 @@ def stream_directory(spark: SparkSession, source_dir: str, archive_dir: str | No
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA) \
         .option("recursiveFileLookup", "true") \
         .option("maxFilesPerTrigger", str(files_per_trigger)) \
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.load(source_dir)
@@ -137,11 +138,7 @@ def stream_latest_by_key(updates: DataFrame, work_dir: str) -> DataFrame:
         write_batch(batch, out, batch_id)
 
     run(start(latest, f"{work_dir}/checkpoint", handle, "update"))
-    spark = updates.sparkSession
-    try:
-        log = spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], "level STRING, count BIGINT, recv_seq BIGINT")
+    log = read_results(updates.sparkSession, out, "level STRING, count BIGINT, recv_seq BIGINT, batch_id INT")
     return log.groupBy("level").agg(F.max(F.struct("recv_seq", "count")).alias("_l")) \
         .select("level", F.col("_l.count").alias("count"), F.col("_l.recv_seq").alias("recv_seq"))
 
@@ -157,9 +154,5 @@ def run_positions(records: DataFrame, work_dir: str) -> DataFrame:
         write_batch(batch, out, batch_id)
 
     run(start(positions, f"{work_dir}/checkpoint", handle, "update"))
-    spark = records.sparkSession
-    try:
-        log = spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], "topic STRING, partition INT, next_offset BIGINT")
+    log = read_results(records.sparkSession, out, "topic STRING, partition INT, next_offset BIGINT, batch_id INT")
     return log.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))

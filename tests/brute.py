@@ -31,6 +31,8 @@ def file_lines(path: str, content: bytes) -> list[str] | None:
         return []
     data = content
     if path.endswith(".gz"):
+        if not content:
+            return None
         try:
             data = gzip.decompress(content)
         except Exception:
