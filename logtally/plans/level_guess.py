@@ -28,8 +28,8 @@ TOKEN_SPLIT = r"[^\p{L}]+"
 LINE = ""
 """Stands for the line itself among its words, to count lines along with words."""
 
-BACKGROUND = 50.0
-"""Words of all lines' mixture that every level counts as having seen."""
+BACKGROUND = 0.02
+"""Words of all lines' mixture that every level counts as having seen, as a share of all words."""
 
 
 def tokens(line: Column) -> Column:
@@ -53,10 +53,11 @@ def train_level_model(matched: DataFrame, folder: str | None = None) -> DataFram
     per_level = counts.groupBy("level").agg(F.sum(F.when(is_line, F.col("n"))).alias("lines"),
                                             F.coalesce(F.sum(F.when(~is_line, F.col("n"))), F.lit(0)).alias("words"))
     total = per_level.agg(F.sum("lines").alias("lines"), F.sum("words").alias("words")).first()
+    background = F.lit(BACKGROUND * (total.words or 1))
     levels = per_level.select("level", F.log(F.col("lines") / F.lit(float(total.lines or 1))).alias("start"),
-                              F.log(F.col("words") + F.lit(BACKGROUND)).alias("cost"))
+                              F.log(F.col("words") + background).alias("cost"))
     overall = counts.groupBy("token").agg((F.sum("n") / F.lit(float(total.words or 1))).alias("share"))
-    weight = F.when(is_line, F.lit(0.0)).otherwise(F.log1p(F.col("n") / (F.lit(BACKGROUND) * F.col("share"))))
+    weight = F.when(is_line, F.lit(0.0)).otherwise(F.log1p(F.col("n") / (background * F.col("share"))))
     return counts.join(overall, "token").join(levels, "level").groupBy("token").agg(
         F.collect_list(F.struct("level", weight.alias("weight"), "start", "cost")).alias("levels"))
 

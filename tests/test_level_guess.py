@@ -12,9 +12,9 @@ def test_held_out_lines_with_broken_tags(spark, sf01):
     matched = extract_key(log_lines(spark, sf01).select("line"), DEFAULT_PATTERN, 1) \
         .withColumn("fold", F.abs(F.xxhash64("line")) % 5)
     train, test = matched.where("fold != 0"), matched.where("fold = 0")
-    classes, weights = train_level_model(train.select("line", "level"))
+    model = train_level_model(train.select("line", "level"))
     broken = test.withColumn("probe", F.regexp_replace("line", r"\[([^\]\s]+)\s*\]", "[ $1]"))
-    guesses = guess_levels(classes, weights, broken.select(F.col("probe").alias("line")))
+    guesses = guess_levels(model, broken.select(F.col("probe").alias("line")))
     scored = broken.join(guesses, broken.probe == guesses.line)
     accuracy = scored.agg(F.avg((F.col("level") == F.col("guessed_level")).cast("double"))).first()[0]
     majority = test.groupBy("level").count().agg(F.max("count")).first()[0] / test.count()
@@ -26,3 +26,18 @@ def test_every_rejected_row_gets_a_guess(spark, odd):
     guesses = unmatched_line_level_guess(spark, odd)
     assert guesses.count() == rejected_lines(spark, odd).count()
     assert guesses.where(F.col("guessed_level").isNull()).count() == 0
+
+
+def test_rare_levels_win_on_their_own_words_only(spark):
+    rows = [("INFO", "request served in time")] * 300 + [("WARN", "slow request")] * 50 + [("FATAL", "disk gone, giving up")]
+    model = train_level_model(spark.createDataFrame(rows, "level string, line string"))
+    lines = ["disk gone", "request served", "words never seen before", "", "slow request"]
+    got = {r.line: r.guessed_level for r in guess_levels(model, spark.createDataFrame(
+        [(line,) for line in lines], "line string")).collect()}
+    assert got == dict(zip(lines, ["FATAL", "INFO", "INFO", "INFO", "WARN"]))
+
+
+def test_no_trained_level(spark):
+    model = train_level_model(spark.createDataFrame([], "level string, line string"))
+    got = guess_levels(model, spark.createDataFrame([("a line",)], "line string")).collect()
+    assert [tuple(r) for r in got] == [("a line", None, None)]

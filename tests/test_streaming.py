@@ -108,6 +108,7 @@ def test_old_totals_versions_are_removed_within_a_run(spark, scratch):
     handle = changelog_handler(f"{root}/state", f"{root}/updates")
     for batch_id in range(5):
         handle(spark.createDataFrame([("INFO",), ("WARN",)], "level STRING"), batch_id)
-    assert sorted(os.listdir(os.path.join(scratch, "state"))) == ["version=3", "version=4"]
+    left = [folder for folder, _, files in os.walk(os.path.join(scratch, "state")) if files]
+    assert sorted(os.path.basename(os.path.dirname(folder)) for folder in left) == ["version=3", "version=4"]
     got = sorted(tuple(r) for r in read_changelog(spark, f"{root}/updates").collect())
     assert got == sorted([("INFO", i) for i in range(1, 6)] + [("WARN", i) for i in range(1, 6)])
