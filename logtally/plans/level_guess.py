@@ -28,9 +28,12 @@ TOKEN_SPLIT = r"[^\p{L}]+"
 LINE = ""
 """Stands for the line itself among its words, to count lines along with words."""
 
-BACKGROUND = 0.02
+BACKGROUND = 0.005
 """Words of all lines' mixture that every level counts as having seen, as a share of all words."""
 
+EVIDENCE = 0.4
+"""Weight of the words against the level's frequency: words of a line depend on each other."""
+
 
 def tokens(line: Column) -> Column:
     return F.filter(F.split(F.lower(line), TOKEN_SPLIT), lambda t: t != F.lit(""))
@@ -55,9 +58,9 @@ def train_level_model(matched: DataFrame, folder: str | None = None) -> DataFram
     total = per_level.agg(F.sum("lines").alias("lines"), F.sum("words").alias("words")).first()
     background = F.lit(BACKGROUND * (total.words or 1))
     levels = per_level.select("level", F.log(F.col("lines") / F.lit(float(total.lines or 1))).alias("start"),
-                              F.log(F.col("words") + background).alias("cost"))
+                              (EVIDENCE * F.log(F.col("words") + background)).alias("cost"))
     overall = counts.groupBy("token").agg((F.sum("n") / F.lit(float(total.words or 1))).alias("share"))
-    weight = F.when(is_line, F.lit(0.0)).otherwise(F.log1p(F.col("n") / (background * F.col("share"))))
+    weight = F.when(is_line, F.lit(0.0)).otherwise(EVIDENCE * F.log1p(F.col("n") / (background * F.col("share"))))
     return counts.join(overall, "token").join(levels, "level").groupBy("token").agg(
         F.collect_list(F.struct("level", weight.alias("weight"), "start", "cost")).alias("levels"))
 
