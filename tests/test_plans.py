@@ -40,3 +40,19 @@ def test_running_count_numbers_rows_per_bucket_and_key(spark, sf01):
 def test_heavy_users_shuffle_only_summaries(spark, sf01):
     plan = plan_of(log_lines.approx_heavy_user_keys(spark, sf01))
     assert "MapInPandas" in plan or "MapInArrow" in plan
+
+
+def test_running_count_shuffles_rows_once_without_broadcasts(spark):
+    from logtally.operators.counts import running_count
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        rows = spark.range(1000).selectExpr("id", "string(id % 3) AS level")
+        plan = running_count(rows, order=["id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # Three more exchanges carry one row for each bucket and key: count, prefix sum, join.
+    assert plan.count("Exchange hashpartitioning") == 4
