@@ -3,9 +3,11 @@
 One hash per shingle serves all bins of a signature (one-permutation hashing). An
 empty bin takes the value of the first filled bin in an order of its own, the same
 for every document (optimal densification), so short texts keep usable signatures.
-Bands of bins become buckets. Within a bucket every document is linked to the lowest
-and the highest document only, so candidate pairs grow with the documents and not
-with the square of a bucket.
+Bands of bins become buckets. Within a bucket every document is linked to two hubs
+only, so candidate pairs grow with the documents and not with the square of a bucket.
+One hub is the document that shares most buckets with others: changed copies of one text
+are often too unlike each other, yet all close to that text. The other is any document,
+a different one in every bucket.
 """
 
 from __future__ import annotations
@@ -100,8 +102,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing. Rows with a null id are linked with nothing, have a null component and are
     kept. Rows that repeat an id share its component.
 
-    A pair just at the threshold is missed with a chance below one in 100,000 with the
-    default bands; every candidate is confirmed on the whole sets.
+    A pair just at the threshold shares no bucket with a chance below one in 100,000 with
+    the default bands; every candidate is confirmed on the whole sets.
     """
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -112,10 +114,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = sketches.where("id IS NOT NULL AND n_shingles > 0")
     same = ["n_shingles", "sum", "xor"]
     firsts = known.groupBy(*same).agg(F.min(F.struct("id", "keys")).alias("first")).select(*same, "first.*")
-    buckets = firsts.select("id", F.explode("keys").alias("key"))
-    hubs = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    pairs = buckets.join(hubs, "key").select("id", F.explode(F.array("low", "high")).alias("hub")).where(
-        "id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    buckets = firsts.select("id", "n_shingles", F.explode("keys").alias("key"))
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = stored(buckets.join(sizes, "key"), "buckets")
+    met = buckets.groupBy("id").agg(F.sum("size").alias("met"))
+    member, chance = F.struct(F.col("id").alias("hub"), F.col("n_shingles").alias("n_hub")), F.xxhash64("key", "id")
+    hubs = buckets.join(met, "id").groupBy("key").agg(
+        F.max_by(member, F.struct("met", chance)).alias("middle"), F.max_by(member, chance).alias("any"))
+    pairs = buckets.join(hubs, "key").select("id", "n_shingles", F.inline(F.array("middle", "any"))).where(
+        (F.col("id") != F.col("hub"))
+        & (100 * F.least("n_shingles", "n_hub") >= percent * F.greatest("n_shingles", "n_hub"))).select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     pairs = stored(pairs, "pairs")
 
     links = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
