@@ -38,7 +38,8 @@ from logtally.session import RECOMMENDED_CONF, lasting_dir
 from logtally.sources.kafka import record_lines, stream_kafka
 from logtally.sources.publish import publish_counts, tcp_connect
 from logtally.sources.text import read_lines
-from logtally.streaming.jobs import run_directory_job, run_key_counts
+from logtally.streaming.directory import run_directory_job
+from logtally.streaming.jobs import run_key_counts
 
 RUN_NAME_POSITION = {"file": 6, "directory": 9, "kafka": 8}
 

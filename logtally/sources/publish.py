@@ -2,8 +2,9 @@
 
 Executors write, never the driver: each partition opens one connection, writes
 its frames (two-byte length + modified UTF-8), flushes once and closes. A failed
-write closes the connection and sends the partition's frames again on a new one,
-a bounded number of times, then fails the task so Spark retries it.
+write closes the connection and sends the latest frames, all that may not have
+arrived, again on a new one, a bounded number of times, then fails the task so
+Spark retries it.
 Updates carry absolute counts, so a frame delivered twice leaves the viewer in
 the same state: delivery is at least once.
 
@@ -20,7 +21,9 @@ from __future__ import annotations
 import functools
 import socket
 import time
+from collections import deque
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,9 @@ ship_by_value(__name__)
 Connect = Callable[[], object]
 """Opens a connection: returns an object with ``write(bytes)``, ``flush()``, ``close()``."""
 
+UNSURE_BYTES = 16 << 20
+"""Frames kept for sending again: more than the buffers at both ends of a connection hold."""
+
 
 class _SocketWriter:
     def __init__(self, host: str, port: int, timeout: float):
@@ -58,33 +64,43 @@ def tcp_connect(host: str, port: int, timeout: float = 30.0) -> Connect:
     return functools.partial(_SocketWriter, host, port, timeout)
 
 
-def _send_partition(rows, connect: Connect, retries: int, backoff: float) -> None:
-    frames = [encode_frame(row.message) for row in rows]
-    if not frames:
-        return
-    sent, attempt = 0, 0
-    while True:
-        conn = None
-        try:
-            conn = connect()
-            while sent < len(frames):
-                conn.write(frames[sent])
-                sent += 1
-            conn.flush()
-            conn.close()
-            return
-        except OSError:
-            if conn is not None:
-                try:
-                    conn.close()
-                except OSError:
-                    pass
-            attempt += 1
-            if attempt > retries:
-                raise
-            # Frames after the last flush may be lost: resend from the start.
-            sent = 0
-            time.sleep(backoff * attempt)
+def _send_partition(rows, connect: Connect, retries: int, backoff: float, unsure: int = UNSURE_BYTES) -> None:
+    last, size, conn, failures = deque(), 0, None, 0
+
+    def attempt(send) -> None:
+        """Runs ``send``; after a failure sends all frames that may be lost on a new connection."""
+        nonlocal conn, failures
+        while True:
+            try:
+                if conn is None:
+                    conn = connect()
+                    for frame in last:
+                        conn.write(frame)
+                else:
+                    send()
+                    return
+            except OSError:
+                if conn is not None:
+                    with suppress(OSError):
+                        conn.close()
+                conn, failures = None, failures + 1
+                if failures > retries:
+                    raise
+                time.sleep(backoff * failures)
+
+    def finish() -> None:
+        conn.flush()
+        conn.close()
+
+    for row in rows:
+        frame = encode_frame(row.message)
+        attempt(lambda: conn.write(frame))
+        last.append(frame)
+        size += len(frame)
+        while size - len(last[0]) >= unsure:
+            size -= len(last.popleft())
+    if last:
+        attempt(finish)
 
 
 def send_messages(messages: DataFrame, connect: Connect, retries: int = 3, backoff: float = 1.0) -> None:

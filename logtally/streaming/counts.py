@@ -93,7 +93,12 @@ def latest_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:
 
 # -- per-record mode -------------------------------------------------------------------
 
-def _previous_totals(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+def add_counts(totals: DataFrame, counts: DataFrame) -> DataFrame:
+    """Totals with further counts added; both are ``level, count``."""
+    return totals.union(counts).groupBy("level").agg(F.sum("count").alias("count"))
+
+
+def previous_totals(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
     """Totals after the batch before; only the first batch has none."""
     if batch_id == 0:
         return spark.createDataFrame([], TOTALS_SCHEMA)
@@ -104,31 +109,36 @@ def _previous_totals(spark: SparkSession, state_dir: str, batch_id: int) -> Data
     return spark.read.schema(TOTALS_SCHEMA).parquet(stored[""])
 
 
-def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = None,
-                      key: str = "level") -> Callable[[DataFrame, int], None]:
-    """Numbers each batch's rows per key on top of the stored totals.
+def totals_writer(state_dir: str) -> Callable[[DataFrame, int], None]:
+    """Stores the totals after each batch as a version of their own.
 
-    Only the previous totals version is ever read, so versions this handler
-    wrote earlier in the same run are removed once two newer ones exist; a
-    replayed batch still finds the version before it.
+    Only the previous version is ever read, so versions written earlier in the same
+    run are removed once two newer ones exist; a replayed batch still finds the
+    version before it.
     """
     written: list[str] = []
 
+    def write(totals: DataFrame, batch_id: int) -> None:
+        written.append(write_attempt(totals, f"{state_dir}/version={batch_id}"))
+        while len(written) > 2:
+            remove_folder(written.pop(0))
+    return write
+
+
+def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = None,
+                      key: str = "level") -> Callable[[DataFrame, int], None]:
+    """Numbers each batch's rows per key on top of the stored totals."""
+    write_totals = totals_writer(state_dir)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(key).persist()
         try:
-            prev = _previous_totals(spark, state_dir, batch_id)
+            prev = previous_totals(spark, state_dir, batch_id)
             numbered = running_count(rows, key, start=prev.withColumnRenamed("level", key))
             updates = write_batch(numbered.select(F.col(key).alias("level"), "count"), out_dir, batch_id)
-            prev = prev.withColumnRenamed("count", "_prev")
-            added = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_add"))
-            totals = prev.join(added, prev[key].eqNullSafe(added[key]), "full_outer").select(
-                F.coalesce(added[key], prev[key]).alias("level"),
-                (F.coalesce(F.col("_prev"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("count"))
-            written.append(write_attempt(totals, f"{state_dir}/version={batch_id}"))
-            while len(written) > 2:
-                remove_folder(written.pop(0))
+            added = rows.groupBy(F.col(key).alias("level")).agg(F.count(F.lit(1)).alias("count"))
+            write_totals(add_counts(prev, added), batch_id)
         finally:
             rows.unpersist()
         if connect is not None:

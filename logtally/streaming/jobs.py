@@ -1,6 +1,6 @@
 """The streaming counting jobs, from any line stream to stored results.
 
-``run_key_counts`` is the counter shared by the Kafka, directory and log-line
+``run_key_counts`` is the counter shared by the Kafka and log-line
 jobs: extract keys from a stream of lines and keep totals (or a per-record
 changelog) with checkpointed state under one work folder. Calling it again with
 the same folder resumes from the checkpoint; a new folder starts over.
@@ -12,27 +12,21 @@ stopped, triggering every ``processing_time``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally import DEFAULT_INDEX, DEFAULT_PATTERN
 from logtally.operators.extract import extract_key
-from logtally.sources.landed import BINARY_FILE_SCHEMA, file_lines, quarantine_directory
+from logtally.sources.landed import BINARY_FILE_SCHEMA, file_lines
 from logtally.sources.publish import Connect
 from logtally.sources.tables import ANY_AGE
-from logtally.sources.storage import filesystem_of, read_results
+from logtally.sources.storage import read_results
 from logtally.streaming.counts import (latest_totals, read_changelog, run, start, start_changelog,
                                        start_totals, write_batch)
 
 FILES_PER_TRIGGER = 10
 """Files per micro-batch when reading a drop directory line by line."""
 
-COUNT_FILES_PER_TRIGGER = 1000
-"""Files per micro-batch of the counting job: totals do not depend on batching,
-and each micro-batch pays a fixed cost for state and commits."""
-
 
 def _trigger(available_now: bool, processing_time: str | None) -> dict:
     return {"available_now": available_now, "processing_time": processing_time}
@@ -77,23 +71,6 @@ def stream_directory(spark: SparkSession, source_dir: str, archive_dir: str | No
     return reader.load(source_dir)
 
 
-def run_directory_job(spark: SparkSession, source_dir: str, archive_dir: str, bad_dir: str,
-                      work_dir: str, pattern: str = DEFAULT_PATTERN, index: int = DEFAULT_INDEX,
-                      connect: Connect | None = None, per_record: bool = False,
-                      files_per_trigger: int = COUNT_FILES_PER_TRIGGER,
-                      available_now: bool = True) -> DataFrame:
-    """The directory job: set bad files aside, then count the lines of new files.
-
-    Bad ``.gz`` files are moved to ``bad_dir`` before the stream sees them; read
-    files are archived below ``archive_dir``; offsets and counts are checkpointed
-    in ``work_dir``.
-    """
-    quarantine_directory(spark, source_dir, bad_dir, f"{work_dir}/audits/{uuid.uuid4().hex}")
-    files = stream_directory(spark, source_dir, archive_dir, files_per_trigger)
-    lines = file_lines(files.select("path", "content"))
-    return run_key_counts(lines, work_dir, pattern, index, connect, per_record, available_now)
-
-
 def run_directory_lines(spark: SparkSession, source_dir: str, work_dir: str,
                         files_per_trigger: int = FILES_PER_TRIGGER,
                         archive_dir: str | None = None) -> DataFrame:
@@ -110,22 +87,6 @@ def run_directory_lines(spark: SparkSession, source_dir: str, work_dir: str,
     return spark.read.parquet(out)
 
 
-def list_files(folder: str) -> list[str]:
-    """Every file below ``folder`` as a ``file:`` or scheme URI, for reports on
-    moved files. Metadata only; contents are not read."""
-    from pyarrow import fs as pafs
-    filesystem, base = filesystem_of(folder)
-    info = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-    scheme = folder.split("://", 1)[0] if "://" in folder else "file"
-    prefix = "file:" if scheme == "file" else f"{scheme}://"
-    return sorted(prefix + i.path for i in info if i.type == pafs.FileType.File)
-
-
-def archived_files(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """``archived_path`` of every file below the archive folder."""
-    return spark.createDataFrame([(p,) for p in list_files(archive_dir)], "archived_path STRING")
-
-
 def stream_latest_by_key(updates: DataFrame, work_dir: str) -> DataFrame:
     """Streaming fold of ``recv_seq, level, count`` updates into the latest count per
     key; returns ``level, count, recv_seq`` after the available input."""

@@ -66,3 +66,34 @@ def test_failed_write_reconnects_and_resends():
     sink = []
     _send_partition([Row(message="{A,1}"), Row(message="{A,2}")], lambda: _FlakyWriter(sink), retries=2, backoff=0)
     assert [decode_frame(f) for f in sink] == ["{A,1}", "{A,2}"]
+
+
+class _LosesLatest:
+    """Takes frames until it breaks, and then loses what it had not flushed: the last two."""
+
+    def __init__(self, sink, limit):
+        self.sink, self.left = sink, limit
+
+    def write(self, data):
+        if not self.left:
+            del self.sink[-2:]
+            raise OSError("connection reset")
+        self.left -= 1
+        self.sink.append(data)
+
+    def flush(self):
+        pass
+
+    def close(self):
+        pass
+
+
+def test_only_latest_frames_are_kept_and_sent_again():
+    from logtally.sources.publish import _send_partition
+    from pyspark.sql import Row
+    sink, limits = [], iter([50, 1000])
+    rows = (Row(message=f"{{A,{i}}}") for i in range(100, 200))
+    _send_partition(rows, lambda: _LosesLatest(sink, next(limits)), retries=1, backoff=0, unsure=30)
+    sent = [decode_frame(f) for f in sink]
+    assert sorted(set(sent)) == [f"{{A,{i}}}" for i in range(100, 200)]
+    assert sent[-1] == "{A,199}" and len(sent) <= 104

@@ -7,6 +7,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.jobs import job_folder
 from logtally.plans.frames import upsert_latest_view
@@ -14,8 +15,10 @@ from logtally.plans.stored_totals import incremental_level_totals
 from logtally.sources.landed import quarantine_directory
 from logtally.sources.storage import complete_attempts, filesystem_of
 from logtally.sources.tables import stream_parquet
+from logtally.streaming import counts, directory
 from logtally.streaming.counts import changelog_handler, current_view, run, start_chart_view
-from logtally.streaming.jobs import run_directory_job, run_key_counts, stream_latest_by_key
+from logtally.streaming.directory import run_directory_job, start_report
+from logtally.streaming.jobs import run_key_counts, stream_latest_by_key
 
 LINES = "line string"
 UPDATES = "recv_seq long, level string, count long"
@@ -100,6 +103,68 @@ def test_directory_job_goes_on_after_files_were_archived(spark, scratch):
     assert "new.log" not in os.listdir(f"{scratch}/landing")
 
 
+def directory_start(spark, root, **options):
+    totals = run_directory_job(spark, *(f"file:{root}/{f}" for f in ("landing", "archive", "bad", "work")), **options)
+    return Counter(tuple(r) for r in totals.collect())
+
+
+def put(path, data):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as out:
+        out.write(data)
+
+
+def test_files_landing_between_batches_are_sorted(spark, scratch):
+    """Files of a later batch, bad ones among them, land while the first batch is delivered."""
+    put(f"{scratch}/landing/a[1] {{x}}?*.log", b"[INFO] a\nnone\n")
+
+    def connect():
+        put(f"{scratch}/landing/late.gz", b"no gzip data")
+        put(f"{scratch}/landing/packed.log.gz", gzip.compress(b"\xef\xbb\xbf[WARN] b\r[INFO] c"))
+        put(f"{scratch}/landing/plain.bz2", b"[INFO] not packed\n")
+        put(f"{scratch}/landing/empty.log", b"")
+        put(f"{scratch}/landing/empty.gz", b"")
+        return open(os.devnull, "wb")
+
+    assert directory_start(spark, scratch, connect=connect, start_name="first") == {("INFO", 1): 1}
+    assert directory_start(spark, scratch, start_name="second") == {("INFO", 3): 1, ("WARN", 1): 1}
+    assert directory_start(spark, scratch, start_name="third") == {("INFO", 3): 1, ("WARN", 1): 1}
+    assert not os.listdir(f"{scratch}/landing")
+    assert sorted(os.listdir(f"{scratch}/bad{scratch}/landing")) == ["empty.gz", "late.gz"]
+    assert len(os.listdir(f"{scratch}/archive{scratch}/landing")) == 4
+    report = start_report(spark, f"file:{scratch}/work").orderBy("start").collect()
+    assert [tuple(r) for r in report] == [("first", 1, 0, 1, 1, 1), ("second", 3, 2, 3, 0, 4)]
+
+
+@pytest.mark.parametrize("per_record", [False, True])
+@pytest.mark.parametrize("stop", ["before the counts are stored", "while files are moved"])
+def test_directory_job_resumes_after_a_stop(spark, scratch, monkeypatch, per_record, stop):
+    for name in "ab":
+        put(f"{scratch}/landing/{name}.log", b"[INFO] a\n[INFO] b\n")
+
+    def fail(*args):
+        if stop == "while files are moved":
+            os.renames(f"{scratch}/landing/a.log", f"{scratch}/archive{scratch}/landing/a.log")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(directory, "move_files" if stop == "while files are moved" else "previous_totals", fail)
+        patched.setattr(counts, "previous_totals", fail if stop != "while files are moved" else counts.previous_totals)
+        with pytest.raises(Exception, match="stopped"):
+            directory_start(spark, scratch, per_record=per_record)
+    put(f"{scratch}/landing/c.log", b"[INFO] c\n")
+    got = directory_start(spark, scratch, per_record=per_record)
+    assert got == ({("INFO", i): 1 for i in range(1, 6)} if per_record else {("INFO", 5): 1})
+    assert sorted(os.listdir(f"{scratch}/archive{scratch}/landing")) == ["a.log", "b.log", "c.log"]
+
+
+def test_a_large_plain_file_is_read_by_several_tasks(spark, scratch):
+    put(f"{scratch}/large.log", b"[INFO] a line of the large file\n" * 1_500_000)
+    lines = directory.lines_of(spark, [f"file:{scratch}/large.log"])
+    tasks = lines.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 1_500_000
+
+
 def test_bad_files_of_any_name_are_moved(spark, scratch):
     names = ["a b.gz", "c#d.gz", "e%41.gz", "f?g.gz", "坏.gz", "empty.gz"]
     os.makedirs(f"{scratch}/in")

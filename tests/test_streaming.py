@@ -10,7 +10,8 @@ from logtally.operators.counts import count_by_key
 from logtally.operators.extract import extract_key
 from logtally.plans import log_lines, streams
 from logtally.sources.tables import stream_parquet
-from logtally.streaming.jobs import run_directory_job, run_key_counts
+from logtally.streaming.directory import run_directory_job
+from logtally.streaming.jobs import run_key_counts
 
 
 def _write_chunks(spark, df, folder, n):
@@ -71,8 +72,7 @@ def test_directory_job_archives_and_counts(spark, scratch):
     archived = []
     for base, _, names in os.walk(os.path.join(scratch, "archive")):
         archived += names
-    # The last batch's file is archived when a later batch starts.
-    assert "_partial.log" not in archived and 3 <= len(archived) <= 5
+    assert sorted(archived) == [f"f{i}.log" for i in range(5)]
     assert "_partial.log" in os.listdir(landing)
 
 
