@@ -1,4 +1,4 @@
-"""Running maxima along a numbered sequence, cut into blocks of a fixed length."""
+"""Running maxima and sums along a numbered sequence, cut into blocks of a fixed length."""
 
 from __future__ import annotations
 
@@ -26,3 +26,18 @@ def max_before(df: DataFrame, value: str, keys: list[str], number: str, out: str
     within = Window.partitionBy(*part).orderBy(number).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
     return rows.join(reached, part).withColumn(
         out, F.greatest(F.max(value).over(within), "_reached")).drop("_block", "_reached").select(*df.columns, out)
+
+
+def sum_up_to(df: DataFrame, value: str, keys: list[str], number: str, out: str, block: int = BLOCK) -> DataFrame:
+    """Every row with the sum of ``value`` over its keys' rows up to its own ``number``.
+
+    Rows, keys and numbers are as in ``max_before``; null values count as 0.
+    """
+    rows = df.withColumn("_block", F.floor(F.col(number) / block))
+    part = [*keys, "_block"]
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    reached = rows.groupBy(*part).agg(F.sum(value).alias("_sum")).select(
+        *part, F.sum("_sum").over(earlier).alias("_reached"))
+    within = Window.partitionBy(*part).orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.coalesce(F.sum(value).over(within), F.lit(0)) + F.coalesce("_reached", F.lit(0))
+    return rows.join(reached, part).withColumn(out, total).select(*df.columns, out)

@@ -21,6 +21,8 @@ from logtally.operators.extract import (COUNTED, NULL, REJECTED, extract_key, fi
 from logtally.operators.heavy import heavy_keys
 from logtally.operators.views import max_count, scale_to_max
 from logtally.session import new_work_dir, table_path
+from logtally.sources.publish import Connect, file_connect, publish_counts
+from logtally.sources.storage import write_attempt
 from logtally.sources.text import read_lines, write_lines
 
 HOST_PATTERN = r"host=(\S+)"
@@ -323,16 +325,28 @@ def running_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("file_path", "line_no", "read_at", "level", "count")
 
 
-def file_update_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-record mode of the file job: one ``{level,count}`` message per counted line.
+def _delivered(updates: DataFrame, connect: Connect | None, per_record: bool) -> DataFrame:
+    """Stores ``level, count`` updates, sends them to the viewer and returns them as stored.
+
+    Without a connection the viewer's bytes go to files beside the stored updates.
+    """
+    spark = updates.sparkSession
+    folder = new_work_dir(spark, "updates")
+    stored = spark.read.schema(updates.schema).parquet(write_attempt(updates, folder))
+    publish_counts(stored, connect or file_connect(f"{folder}/frames"), per_record)
+    return stored
+
+
+def file_update_messages(spark: SparkSession, tables_dir: str, connect: Connect | None = None) -> DataFrame:
+    """Per-record mode of the file job: one ``{level,count}`` message per counted line,
+    sent to the viewer and returned.
 
     Each key gets the counts 1..n once each; the order among a key's lines is
     the order of arrival within input splits.
     """
     keyed = extract_key(log_lines(spark, tables_dir).select("line")).drop("line")
-    numbered = running_count(keyed, "level")
-    return numbered.select("level", "count",
-                           render_message(F.col("level"), F.col("count")).alias("message"))
+    sent = _delivered(running_count(keyed, "level").select("level", "count"), connect, per_record=True)
+    return sent.withColumn("message", render_message(F.col("level"), F.col("count")))
 
 
 # -- export of totals as messages and frames ------------------------------------------
@@ -363,9 +377,10 @@ def export_import_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_p.count").alias("parsed_count"))
 
 
-def publish_update_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each key's total as the byte frame the viewer reads (length + modified UTF-8)."""
-    totals = file_level_counts(spark, tables_dir)
+def publish_update_frames(spark: SparkSession, tables_dir: str, connect: Connect | None = None) -> DataFrame:
+    """Each key's total, sent to the viewer and returned with the frame it reads (length +
+    modified UTF-8)."""
+    totals = _delivered(file_level_counts(spark, tables_dir), connect, per_record=False)
     return totals.withColumn("frame", encode_frame_udf(render_message(F.col("level"), F.col("count"))))
 
 

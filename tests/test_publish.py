@@ -97,3 +97,23 @@ def test_only_latest_frames_are_kept_and_sent_again():
     sent = [decode_frame(f) for f in sink]
     assert sorted(set(sent)) == [f"{{A,{i}}}" for i in range(100, 200)]
     assert sent[-1] == "{A,199}" and len(sent) <= 104
+
+
+def test_queries_deliver_what_they_return(spark, odd, scratch):
+    from logtally.plans.log_lines import file_update_messages, publish_update_frames
+    sent = publish_update_frames(spark, odd, file_connect(f"{scratch}/totals")).collect()
+    arrived = [m for frames in _read_frames(f"{scratch}/totals") for m in frames]
+    assert sorted(arrived) == sorted(decode_frame(bytes(r.frame)) for r in sent) and sent
+    messages = {r.message for r in file_update_messages(spark, odd, file_connect(f"{scratch}/all")).collect()}
+    arrived = [m for frames in _read_frames(f"{scratch}/all") for m in frames]
+    assert set(arrived) == messages and len(arrived) == len(messages) + len(sent)
+
+
+def test_streams_deliver_their_updates(spark, scratch):
+    from logtally.sources.tables import stream_parquet
+    from logtally.streaming.jobs import run_key_counts
+    spark.createDataFrame([("[A] x",), ("[A] y",), ("[B] z",)], "line string").write.parquet(f"{scratch}/lines")
+    for per_record, expected in ((False, ["{A,2}", "{B,1}"]), (True, ["{A,1}", "{A,2}", "{A,2}", "{B,1}", "{B,1}"])):
+        run_key_counts(stream_parquet(spark, f"{scratch}/lines", "line string"), f"{scratch}/work-{per_record}",
+                       connect=file_connect(f"{scratch}/sent-{per_record}"), per_record=per_record)
+        assert sorted(m for frames in _read_frames(f"{scratch}/sent-{per_record}") for m in frames) == expected
