@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.components import connected_components
 from logtally.llm.tables import lists, prefer_small_batches, stored
-from logtally.llm.words import SpanHasher, find_words, join_hashes, mix, shingles, text_runs
+from logtally.llm.words import SpanHasher, find_words, mix, shingles, text_runs
 from logtally.shipping import ship_by_value
 
 ship_by_value(__name__)
