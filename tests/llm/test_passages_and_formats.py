@@ -66,6 +66,15 @@ def test_many_documents_with_one_passage(spark):
     assert sorted(r.doc_id for r in got) == list(range(1, 300))
 
 
+def test_passage_whose_halves_occur_earlier(spark):
+    rng = random.Random(7)
+    passage = text_of(rng, 60)
+    parts = [passage[:30], passage[30:], passage, passage]
+    rows = [(i, " ".join([*text_of(rng, 40), *part, *text_of(rng, 40)])) for i, part in enumerate(parts, 1)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(4, 40, 100, 3, 40, 100, 60)]
+
+
 def test_chains_and_common_words():
     assert best_chains([0, 10, 20, 30], [100, 110, 5, 130]) == [[0, 1, 3]]
     assert best_chains([0, 500], [0, 500]) == []
