@@ -75,6 +75,19 @@ def test_passage_whose_halves_occur_earlier(spark):
     assert [tuple(r) for r in got] == [(4, 40, 100, 3, 40, 100, 60)]
 
 
+def test_passages_with_a_fifth_of_their_words_changed(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(100):
+        passage = text_of(rng, 60)
+        changed = list(passage)
+        for place in rng.sample(range(60), 12):
+            changed[place] = "other"
+        rows += [(i, " ".join([*text_of(rng, 40), *passage])), (100 + i, " ".join([*changed, *text_of(rng, 40)]))]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in got} >= {(100 + i, i) for i in range(100)}
+
+
 def test_chains_and_common_words():
     assert best_chains([0, 10, 20, 30], [100, 110, 5, 130]) == [[0, 1, 3]]
     assert best_chains([0, 500], [0, 500]) == []
