@@ -3,7 +3,8 @@
 A text is scanned as it is; then its URL escapes, Unicode escapes, base64 runs and
 compressed base64 runs are replaced by what they stand for, and the new text is scanned
 and unwrapped in turn, until nothing changes or a text comes back. Spans found below the
-surface are mapped to the code points of the original text that encode them.
+surface are mapped to the code points of the original text that encode them. Base64 may
+be wrapped over lines of one width, or be a part of a path.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import lzma
 import re
 import zlib
@@ -36,8 +38,17 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+|(?:\\u[0-9A-Fa-f]{4})+|\\x[0-7][0-9A-Fa-f]"
                      r"|[A-Za-z0-9+/_-]{16,}={0,2}")
 
-UNPACKED_BYTES = 64 << 20
-"""Compressed data that unpacks to more than this stays packed and is reported as such."""
+WRAPPED = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+SHORTEST = 16
+
+UNPACKED_CHARS = 64 << 20
+"""Compressed data that unpacks to more than this is scanned in pieces of this length."""
+
+OVERLAP = 1 << 20
+PIECE_BYTES = 1 << 20
+
+PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
+          (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\0", lzma.LZMADecompressor))
 
 SPANS = "spans array<struct<kind:string,start:int,end:int,depth:int>>, n_packed int"
 
@@ -58,38 +69,117 @@ def surface_spans(text: str) -> list[Span]:
     return found + [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-class StillPacked(Exception):
-    """The data unpacks to more than ``UNPACKED_BYTES``."""
+class Plain(NamedTuple):
+    """What ``text[start:end]`` stands for; of ``large`` data only its secrets."""
+
+    start: int
+    end: int
+    text: str
+    large: bool = False
 
 
-def _unpack(data: bytes) -> bytes:
-    for magic, start in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
-                         (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\0", lzma.LZMADecompressor)):
-        if data.startswith(magic):
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """All members of compressed data, in pieces; of damaged or cut data, what comes before."""
+    while start := next((start for magic, start in PACKED if data.startswith(magic)), None):
+        member, rest = start(), data
+        while not member.eof:
             try:
-                plain = start().decompress(data, UNPACKED_BYTES + 1)
+                piece = member.decompress(rest, PIECE_BYTES)
             except (zlib.error, OSError, EOFError, lzma.LZMAError):
-                return data
-            if len(plain) > UNPACKED_BYTES:
-                raise StillPacked
-            return plain
-    return data
+                return
+            rest = getattr(member, "unconsumed_tail", b"")
+            if piece:
+                yield piece
+            elif not rest:
+                return
+        data = member.unused_data
 
 
-def _plain(run: str) -> str | None:
-    """What one encoded run stands for; None if it is no text."""
-    if run[0] == "%":
-        return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
-    if run[0] == "\\":
-        if run[1] == "x":
-            return chr(int(run[2:], 16))
-        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+def _secrets(text: str) -> list[str]:
+    return [text[span.start:span.end] for span, _ in scan(text)[0]]
+
+
+def _decoded(run: str) -> tuple[str, bool] | None:
+    """The text that base64 stands for, and whether it is too large to keep more than its secrets."""
     core = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
-        plain = _unpack(base64.b64decode(core + "=" * (-len(core) % 4))).decode()
+        data = base64.b64decode(core + "=" * (-len(core) % 4))
+        if not data.startswith(tuple(magic for magic, _ in PACKED)):
+            text, found, large = data.decode(), [], False
+        else:
+            decoder, text, found, large = codecs.getincrementaldecoder("utf-8")(), "", [], False
+            for piece in _unpacked(data):
+                text += decoder.decode(piece)
+                if len(text) > UNPACKED_CHARS:
+                    found, text, large = found + _secrets(text), text[-OVERLAP:], True
+            text = text or data.decode()
     except (binascii.Error, UnicodeDecodeError):
         return None
-    return plain if plain and all(c.isprintable() or c.isspace() for c in plain) else None
+    if large:
+        return "\n".join(found + _secrets(text)), True
+    return (text, False) if text and all(c.isprintable() or c.isspace() for c in text) else None
+
+
+def _may_decode(run: str) -> bool:
+    """Whether the first bytes of base64 look like text or compressed data."""
+    data = base64.b64decode(run[:SHORTEST].replace("-", "+").replace("_", "/"))
+    if data.startswith(tuple(magic for magic, _ in PACKED)):
+        return True
+    try:
+        return all(c.isprintable() or c.isspace() for c in codecs.getincrementaldecoder("utf-8")().decode(data))
+    except UnicodeDecodeError:
+        return False
+
+
+def _base64(text: str, start: int, end: int) -> Plain | None:
+    """The first part of a run that is base64: all of it, or what follows or lies between signs of a path."""
+    if plain := _decoded(text[start:end]):
+        return Plain(start, end, *plain)
+    cuts = [m.end() for m in re.compile("[/_-]").finditer(text, start, end)]
+    for begin, stop in zip([start, *cuts], [*(cut - 1 for cut in cuts), end], strict=True):
+        if end - begin >= SHORTEST and _may_decode(text[begin:begin + SHORTEST]):
+            for last in dict.fromkeys((end, stop)):
+                if last - begin >= SHORTEST and (plain := _decoded(text[begin:last])):
+                    return Plain(begin, last, *plain)
+    return None
+
+
+def _wrapped(text: str, start: int, end: int) -> tuple[Plain | None, int]:
+    """Base64 that goes on over lines of one width, the last of which may be shorter; and where they end."""
+    lines, ends = [text[start:end]], [end]
+    while len(lines[-1]) == len(lines[0]) and lines[-1][-1] != "=" and (line := WRAPPED.match(text, ends[-1])):
+        if len(line[1]) > len(lines[0]):
+            break
+        lines.append(line[1])
+        ends.append(line.end())
+    for number in (len(lines), len(lines) - 1):
+        if number > 1 and _may_decode(lines[0]) and (plain := _decoded("".join(lines[:number]))):
+            return Plain(start, ends[number - 1], *plain), ends[-1]
+    return None, ends[-1]
+
+
+def _escaped(run: str) -> str:
+    if run[0] == "%":
+        return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+    if run[1] == "x":
+        return chr(int(run[2:], 16))
+    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+
+
+def _encoded(text: str) -> Iterator[Plain]:
+    """Encoded parts of a text, in order."""
+    at = tried = 0
+    while run := ENCODED.search(text, at):
+        start, at = run.span()
+        if run[0][0] in "%\\":
+            yield Plain(start, at, _escaped(run[0]))
+            continue
+        plain = None
+        if start >= tried:
+            plain, tried = _wrapped(text, start, at)
+        if plain := plain or _base64(text, start, at):
+            at = plain.end
+            yield plain
 
 
 class Layer(NamedTuple):
@@ -112,28 +202,25 @@ class Layer(NamedTuple):
 
 
 def unwrap(text: str) -> tuple[Layer | None, int]:
-    """The next layer, or None if nothing in the text is encoded; and the runs left packed."""
+    """The next layer, or None if nothing in the text is encoded; and the runs scanned in pieces."""
     parts, starts, sources, widths = [], [0], [0], [0]
     at = length = packed = 0
-    for run in ENCODED.finditer(text):
-        try:
-            plain = _plain(run[0])
-        except StillPacked:
-            packed, plain = packed + 1, None
-        if plain is None or plain == run[0]:
+    for start, end, plain, large in _encoded(text):
+        packed += large
+        if plain in ("", text[start:end]):
             continue
-        parts += [text[at:run.start()], plain]
-        length += run.start() - at
-        at = run.end()
+        parts += [text[at:start], plain]
+        length += start - at
+        at = end
         starts += [length, length + len(plain)]
         length += len(plain)
-        sources += [run.start(), at]
-        widths += [at - run.start(), 0]
+        sources += [start, at]
+        widths += [at - start, 0]
     return (Layer("".join([*parts, text[at:]]), starts, sources, widths) if parts else None), packed
 
 
 def scan(text: str) -> tuple[list[tuple[Span, int]], int]:
-    """All spans with the depth they were found at (0: the surface), in order; and the runs left packed."""
+    """All spans with the depth they were found at (0: the surface), in order; and the runs scanned in pieces."""
     found = {span: 0 for span in surface_spans(text)}
     layers: list[Layer] = []
     seen, (layer, packed) = {text}, unwrap(text)
@@ -156,7 +243,7 @@ def secret_spans(text: Column | str) -> Column:
     Spans have a kind, start and end in code points (end exclusive) and the depth of
     encoding they were found at, 0 for the text itself; they are ordered by start, then
     kind. A span below the surface is left out where one of its kind covers it already.
-    ``n_packed`` counts compressed runs that were too large to unpack. Null and empty
+    ``n_packed`` counts compressed runs so large that they were scanned in pieces. Null and empty
     texts have no spans.
     """
     def spans(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
