@@ -13,6 +13,7 @@ from logtally.llm.near_duplicates import near_duplicates
 from logtally.llm.quality import quality_rules
 from logtally.llm.repeated_passages import repeated_passages
 from logtally.llm.secret_scan import KINDS, secret_spans
+from logtally.llm.sharding import sharded
 from logtally.llm.token_counts import token_counter
 from logtally.llm.tables import prefer_small_batches
 from logtally.llm.toxicity import toxicity
@@ -93,3 +94,12 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts, perplexity and verdict of each document."""
     return quality_rules(_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and place in it of each document, after an even shuffle of all of them."""
+    dealt = sharded(_table(spark, tables_dir, "documents"), shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return dealt.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
