@@ -205,10 +205,11 @@ def hard_negatives(rows: DataFrame, anchors: Column, id_col: str = "vec_id", vec
     an anchor with the same id.
     """
     spark = rows.sparkSession
-    clean = rows.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(label_col).alias("label"),
-                        F.col(vector_col).cast("array<double>").alias("vector"), anchors.alias("is_anchor")).where(
-        F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & F.col(vector_col).isNotNull()
-        & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    vector = F.col(vector_col).cast("array<double>")
+    known = F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & vector.isNotNull()
+    clean = rows.where(known & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))).select(
+        F.col(id_col).cast("long").alias("id"), F.xxhash64(label_col).alias("label"), vector.alias("vector"),
+        anchors.alias("is_anchor"))
     chosen, others = clean.where("is_anchor").drop("is_anchor"), clean.drop("is_anchor")
     groups = 1 + chosen.count() // GROUP
     shape = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"

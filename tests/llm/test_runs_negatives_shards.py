@@ -106,7 +106,7 @@ def test_hard_negatives_match_a_full_comparison(spark, number, labels, width):
     same = rows[7][1]
     rows = [(i, same, label) if i % 3 == 0 else (i, v, label) for i, v, label in rows]
     rows += [(9000, None, 1), (9010, [None] * width, 1), (9020, [float("nan")] * width, 1), (9030, [float("inf")] * width, 0),
-             (9040, same, None), (None, same, 1), (9050, [], 1), (9060, [-x for x in same], 1)]
+             (-1, same, None), (None, same, 1), (9050, [], 1), (9060, [-x for x in same], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").withColumn("id", F.lit("clash"))
     got = hard_negatives(table.repartition(3), F.col("vec_id") % 10 == 0)
     assert Counter(map(tuple, got.collect())) == Counter(negatives_by_definition(rows, lambda i: i % 10 == 0))
