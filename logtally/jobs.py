@@ -35,11 +35,11 @@ from logtally.operators.counts import count_by_key, running_count
 from logtally.operators.extract import extract_key, rejected_lines
 from logtally.plans.submissions import check_arguments
 from logtally.session import RECOMMENDED_CONF, lasting_dir
-from logtally.sources.kafka import record_lines, stream_kafka
+from logtally.sources.kafka import record_lines, stream_kafka, topic_lines
 from logtally.sources.publish import publish_counts, tcp_connect
 from logtally.sources.text import read_lines
 from logtally.streaming.directory import run_directory_job
-from logtally.streaming.jobs import run_key_counts
+from logtally.streaming.jobs import run_key_counts, run_topic_counts
 
 RUN_NAME_POSITION = {"file": 6, "directory": 9, "kafka": 8}
 
@@ -69,7 +69,7 @@ def run_file_job(spark: SparkSession, path: str, regex: str, index: int, connect
     """
     check_pattern(spark, regex, index)
     lines = read_lines(spark, path)
-    keyed = extract_key(lines, regex, index)
+    keyed = extract_key(lines, regex, index, null_groups=True)
     totals = count_by_key(keyed)
     if out:
         totals.write.parquet(f"{out}/totals")
@@ -107,8 +107,11 @@ def kafka_job(spark: SparkSession, args: list[str], per_record: bool, work: str,
               max_per_trigger: int | None = None) -> None:
     servers, topic, group_id, regex, index, host, port = args[:7]
     check_pattern(spark, regex, int(index))
-    lines = record_lines(stream_kafka(spark, servers, topic, group_id, max_per_trigger))
-    run_key_counts(lines, work, regex, int(index), tcp_connect(host, int(port)), per_record, available_now=once)
+    records, viewer = stream_kafka(spark, servers, topic, group_id, max_per_trigger), tcp_connect(host, int(port))
+    if per_record:
+        run_key_counts(record_lines(records), work, regex, int(index), viewer, per_record, available_now=once)
+    else:
+        run_topic_counts(topic_lines(records), work, regex, int(index), viewer, available_now=once)
 
 
 def main(argv: list[str] | None = None) -> int:

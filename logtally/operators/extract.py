@@ -29,11 +29,9 @@ def select_lines(df: DataFrame, field: str = "line") -> DataFrame:
     return df.where(F.col("line").isNotNull())
 
 
-def filter_matching(df: DataFrame, pattern: str = DEFAULT_PATTERN,
-                    line_col: str = "line") -> DataFrame:
-    """Rows whose line holds a match of the pattern anywhere."""
-    line = F.col(line_col)
-    return df.where(line.isNotNull() & line.rlike(pattern))
+def filter_matching(df: DataFrame, pattern: str = DEFAULT_PATTERN, field: str = "line") -> DataFrame:
+    """Rows whose ``field``, then named ``line``, holds a match of the pattern anywhere."""
+    return select_lines(df, field).where(F.col("line").rlike(pattern))
 
 
 def key_expr(line: Column, pattern: str, index: int, null_groups: bool = False) -> Column:
@@ -59,22 +57,25 @@ def first_match_groups(line: Column, pattern: str, index: int) -> Column:
     return F.slice(F.regexp_extract_all(line, F.lit(pattern), index), 1, 1)
 
 
+def first_key(line: Column, pattern: str, index: int) -> Column:
+    """As ``first_match_groups``, but a group that took no part in the match is null, not ``""``."""
+    groups = first_match_groups(line, pattern, index)
+    if index == 0:
+        return groups
+    return F.transform(groups, lambda key: F.when((key != "") | group_took_part(line, pattern, index), key))
+
+
 def extract_key(df: DataFrame, pattern: str = DEFAULT_PATTERN, index: int = DEFAULT_INDEX,
                 line_col: str = "line", key_col: str = "level",
                 null_groups: bool = False) -> DataFrame:
-    """Matching rows with the key added as ``key_col``; the line is kept.
+    """Matching rows with the key added as ``key_col``; the line is kept, as ``line``.
 
     Rows without a match produce no row (the array of first-match groups is
     empty). With ``null_groups`` an empty key becomes null when its group took
     no part in the match.
     """
-    line = F.col(line_col)
-    keyed = df.where(line.isNotNull()) \
-        .select("*", F.explode(first_match_groups(line, pattern, index)).alias(key_col))
-    if null_groups and index > 0:
-        key = F.col(key_col)
-        keyed = keyed.withColumn(key_col, F.when((key != F.lit("")) | group_took_part(line, pattern, index), key))
-    return keyed
+    key = first_key if null_groups else first_match_groups
+    return select_lines(df, line_col).select("*", F.explode(key(F.col("line"), pattern, index)).alias(key_col))
 
 
 def line_outcome(line: Column, pattern: str) -> Column:

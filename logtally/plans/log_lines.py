@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from logtally import DEFAULT_INDEX, DEFAULT_PATTERN, PANEL_HEIGHT
 from logtally.functions.frames import encode_frame_udf
 from logtally.functions.messages import parse_message, render_message
+from logtally.functions.regex import check_pattern
 from logtally.operators.counts import count_by_key, running_count
-from logtally.operators.extract import (COUNTED, NULL, REJECTED, extract_key, first_match_groups,
+from logtally.operators.extract import (COUNTED, NULL, REJECTED, extract_key, filter_matching, first_match_groups,
                                         key_expr, line_outcome, rejected_lines as reject_rows)
 from logtally.operators.heavy import heavy_keys
 from logtally.operators.views import max_count, scale_to_max
 from logtally.session import new_work_dir, table_path
-from logtally.sources.publish import Connect, file_connect, publish_counts
+from logtally.sources.publish import Viewer, publish_counts
 from logtally.sources.storage import write_attempt
 from logtally.sources.text import read_lines, write_lines
 
@@ -64,11 +65,17 @@ GROUP BY 1
 """
 
 
-def file_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def level_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per bracketed level over every row of log_lines, repeated rows included."""
     return key_counts(log_lines(spark, tables_dir))
 
 
+def file_level_counts(spark: SparkSession, tables_dir: str, viewer: Viewer | None = None) -> DataFrame:
+    """The file job over log_lines: ``level_totals``, sent to the viewer and returned."""
+    check_pattern(spark, DEFAULT_PATTERN, DEFAULT_INDEX)
+    return _delivered(level_totals(spark, tables_dir), viewer, per_record=False)
+
+
 HOST_KEY_COUNTS_SQL = r"""
 SELECT regexp_extract(line, 'host=(\S+)', 1) AS level, count(*) AS count
 FROM log_lines WHERE regexp_matches(line, 'host=(\S+)') GROUP BY 1
@@ -151,8 +158,7 @@ def null_and_empty_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     one pass over the matching lines.
     """
     line = F.col("line")
-    matched = log_lines(spark, tables_dir).select("line") \
-        .where(line.isNotNull() & line.rlike(OPTIONAL_GROUP_PATTERN))
+    matched = filter_matching(log_lines(spark, tables_dir).select("line"), OPTIONAL_GROUP_PATTERN)
     keys = matched.select(
         key_expr(line, OPTIONAL_GROUP_PATTERN, 1, null_groups=True).alias("k1"),
         key_expr(line, OPTIONAL_GROUP_PATTERN, 2, null_groups=True).alias("k2"))
@@ -273,7 +279,7 @@ SELECT greatest(coalesce(max(count), 0), 0) AS max_count, count(*) AS n_keys FRO
 
 def max_level_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: the largest per-key total (0 when nothing matches) and the key count."""
-    return max_count(file_level_counts(spark, tables_dir))
+    return max_count(level_totals(spark, tables_dir))
 
 
 SCALED_LEVEL_VIEW_SQL = r"""
@@ -287,7 +293,7 @@ FROM c, m
 def scaled_level_view(spark: SparkSession, tables_dir: str,
                       panel_height: int = PANEL_HEIGHT) -> DataFrame:
     """Each key's total, its share of the largest, and its bar height."""
-    return scale_to_max(file_level_counts(spark, tables_dir), panel_height)
+    return scale_to_max(level_totals(spark, tables_dir), panel_height)
 
 
 # -- running counts (the counter's changelog) ---------------------------------------
@@ -325,19 +331,19 @@ def running_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("file_path", "line_no", "read_at", "level", "count")
 
 
-def _delivered(updates: DataFrame, connect: Connect | None, per_record: bool) -> DataFrame:
+def _delivered(updates: DataFrame, viewer: Viewer | None, per_record: bool) -> DataFrame:
     """Stores ``level, count`` updates, sends them to the viewer and returns them as stored.
 
-    Without a connection the viewer's bytes go to files beside the stored updates.
+    Without a viewer the frames are stored beside the updates.
     """
     spark = updates.sparkSession
     folder = new_work_dir(spark, "updates")
     stored = spark.read.schema(updates.schema).parquet(write_attempt(updates, folder))
-    publish_counts(stored, connect or file_connect(f"{folder}/frames"), per_record)
+    publish_counts(stored, viewer or f"{folder}/frames", per_record)
     return stored
 
 
-def file_update_messages(spark: SparkSession, tables_dir: str, connect: Connect | None = None) -> DataFrame:
+def file_update_messages(spark: SparkSession, tables_dir: str, viewer: Viewer | None = None) -> DataFrame:
     """Per-record mode of the file job: one ``{level,count}`` message per counted line,
     sent to the viewer and returned.
 
@@ -345,7 +351,7 @@ def file_update_messages(spark: SparkSession, tables_dir: str, connect: Connect
     the order of arrival within input splits.
     """
     keyed = extract_key(log_lines(spark, tables_dir).select("line")).drop("line")
-    sent = _delivered(running_count(keyed, "level").select("level", "count"), connect, per_record=True)
+    sent = _delivered(running_count(keyed, "level").select("level", "count"), viewer, per_record=True)
     return sent.withColumn("message", render_message(F.col("level"), F.col("count")))
 
 
@@ -368,7 +374,7 @@ FROM q WHERE pc IS NULL OR k <> level OR pc <> count
 
 def export_import_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose ``{level,count}`` message does not parse back to the same pair."""
-    totals = file_level_counts(spark, tables_dir)
+    totals = level_totals(spark, tables_dir)
     parsed = totals.withColumn("_p", parse_message(render_message(F.col("level"), F.col("count"))))
     ok = F.col("_p.outcome") == F.lit("update")
     same = ok & F.col("_p.level").eqNullSafe(F.col("level")) & (F.col("_p.count") == F.col("count"))
@@ -377,10 +383,10 @@ def export_import_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_p.count").alias("parsed_count"))
 
 
-def publish_update_frames(spark: SparkSession, tables_dir: str, connect: Connect | None = None) -> DataFrame:
+def publish_update_frames(spark: SparkSession, tables_dir: str, viewer: Viewer | None = None) -> DataFrame:
     """Each key's total, sent to the viewer and returned with the frame it reads (length +
     modified UTF-8)."""
-    totals = _delivered(file_level_counts(spark, tables_dir), connect, per_record=False)
+    totals = _delivered(level_totals(spark, tables_dir), viewer, per_record=False)
     return totals.withColumn("frame", encode_frame_udf(render_message(F.col("level"), F.col("count"))))
 
 

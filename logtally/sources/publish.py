@@ -28,7 +28,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.frames import encode_frame
+from logtally.functions.frames import encode_frame, encode_frame_udf
 from logtally.functions.messages import render_message
 from logtally.shipping import ship_by_value
 from logtally.sources.storage import filesystem_of
@@ -38,6 +38,9 @@ ship_by_value(__name__)
 Connect = Callable[[], object]
 """Opens a connection: returns an object with ``write(bytes)``, ``flush()``, ``close()``."""
 
+Viewer = Connect | str
+"""Where updates go: a connection to open, or a folder that keeps the frames as a table."""
+
 UNSURE_BYTES = 16 << 20
 """Frames kept for sending again: more than the buffers at both ends of a connection hold."""
 
@@ -151,11 +154,15 @@ def file_connect(folder: str) -> Connect:
     return functools.partial(_file_writer, folder, _unique_name)
 
 
-def publish_counts(updates: DataFrame, connect: Connect, per_record: bool = False, retries: int = 3) -> None:
+def publish_counts(updates: DataFrame, connect: Viewer, per_record: bool = False, retries: int = 3) -> None:
     """Sends ``level, count`` updates to the viewer: per-key totals (each key's
     frames in count order on one connection) or, with ``per_record``, a full
-    changelog followed by each key's final count."""
-    if per_record:
+    changelog followed by each key's final count. In a folder, the frames are added to a
+    Parquet table with a column ``frame``, once each."""
+    if isinstance(connect, str):
+        frames = encode_frame_udf(render_message(F.col("level"), F.col("count")))
+        updates.select(frames.alias("frame")).write.mode("append").parquet(connect)
+    elif per_record:
         publish_changelog(updates, connect, retries=retries)
     else:
         publish_totals(updates, connect, retries=retries)

@@ -1,21 +1,17 @@
 """Streaming counts per key with checkpointed state, in two modes.
 
-Totals mode (the default) is Spark's stateful aggregation: ``groupBy(key).count()``
-in ``update`` output mode. Each micro-batch emits the changed keys' absolute
-totals; offsets and state live in the checkpoint, so a restart resumes without
-loss or double counting. Partial aggregation before the state shuffle keeps a hot
-key cheap.
+Totals mode (the default) is Spark's stateful aggregation in ``update`` output mode: each
+micro-batch emits the changed keys' absolute totals. Offsets and state live in the
+checkpoint, so a restart resumes without loss or double counting. Partial aggregation
+before the state shuffle keeps a hot key cheap.
 
 Per-record mode emits one update per counted line, as a line-by-line counter does.
-Spark's keyed state would give each key's rows of a batch to one task, so here
-the state is a per-key totals table kept in the checkpoint folder, one version
-per batch id. Each micro-batch reads the previous version, numbers its own rows
-per key with the skew-safe running count, writes its updates and the new totals
-version, both under its batch id.
-
-Both modes write their output under the batch id (``batch_id=N``). A batch that is
-replayed after a stop is computed and written again as a further attempt, so
-Spark's state always follows; readers take one complete attempt of every batch, so
+Spark's keyed state would give each key's rows of a batch to one task. Here each batch
+stores how many lines of each key it counted, and numbers its rows per key with the
+skew-safe running count, on top of the sum of the batches before it.
+
+A batch that is replayed after a stop is computed and written again as a further attempt,
+so Spark's state always follows; readers take one complete attempt of every batch, so
 nothing is counted twice. Each batch's updates can also be published to the viewer.
 """
 
@@ -29,15 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.counts import running_count
 from logtally.operators.views import scale_to_max
-from logtally.sources.publish import Connect, publish_counts
-from logtally.sources.storage import complete_attempts, read_results, remove_folder, write_attempt
-
-TOTALS_SCHEMA = "level STRING, count BIGINT"
-
+from logtally.sources.publish import Viewer, publish_counts
+from logtally.sources.storage import merge_batches, read_batches, write_batch
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Stores one micro-batch's output under its batch id; returns it as stored."""
-    return df.sparkSession.read.schema(df.schema).parquet(write_attempt(df, f"{folder}/batch_id={batch_id}"))
+COUNTS_SCHEMA = "level STRING, count BIGINT"
 
 
 def start(query_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -65,80 +56,60 @@ def run(query: StreamingQuery) -> None:
 
 # -- totals mode ----------------------------------------------------------------------
 
-def key_totals(keys: DataFrame, key: str = "level") -> DataFrame:
-    """Stateful total per key of a keyed stream."""
-    return keys.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+def latest(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Keeps, of absolute values per key, the row from the latest batch that changed it."""
+    def keep(updates: DataFrame) -> DataFrame:
+        values = F.struct("batch_id", *[c for c in updates.columns if c not in (*keys, "batch_id")])
+        return updates.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_last")).select(*keys, "_last.*") \
+            .select(updates.columns)
+    return keep
 
 
-def totals_handler(changelog_dir: str, connect: Connect | None = None) -> Callable[[DataFrame, int], None]:
-    """Writes each batch's changed totals under its batch id and publishes them."""
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        stored = write_batch(updates, changelog_dir, batch_id)
-        if connect is not None:
-            publish_counts(stored, connect)
-    return handle
-
+def run_latest(updates: DataFrame, work_dir: str, schema: str, keys: list[str],
+               publish: Callable[[DataFrame], None] | None = None, available_now: bool = True,
+               processing_time: str | None = None) -> DataFrame:
+    """Runs an aggregated stream in ``update`` mode; returns the latest row of every key.
 
-def start_totals(keys: DataFrame, checkpoint: str, changelog_dir: str,
-                 connect: Connect | None = None, **trigger) -> StreamingQuery:
-    """Totals mode over a keyed stream (``level`` column)."""
-    return start(key_totals(keys), checkpoint, totals_handler(changelog_dir, connect), "update", **trigger)
+    Each batch's changed rows are stored, then given to ``publish``.
+    """
+    out = f"{work_dir}/updates"
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_batches(batch.sparkSession, out, schema, batch_id, latest(*keys))
+        stored = write_batch(batch, out, batch_id)
+        if publish:
+            publish(stored)
 
-def latest_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    """Current total per key: its update from the latest batch that changed it."""
-    log = read_results(spark, changelog_dir, f"{TOTALS_SCHEMA}, batch_id INT")
-    return log.groupBy("level").agg(F.max_by("count", "batch_id").alias("count"))
+    run(start(updates, f"{work_dir}/checkpoint", handle, "update", available_now, processing_time))
+    return latest(*keys)(read_batches(updates.sparkSession, out, schema)).drop("batch_id")
 
 
 # -- per-record mode -------------------------------------------------------------------
 
-def add_counts(totals: DataFrame, counts: DataFrame) -> DataFrame:
-    """Totals with further counts added; both are ``level, count``."""
-    return totals.union(counts).groupBy("level").agg(F.sum("count").alias("count"))
-
-
-def previous_totals(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    """Totals after the batch before; only the first batch has none."""
-    if batch_id == 0:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    version = f"{state_dir}/version={batch_id - 1}"
-    stored = complete_attempts(version)
-    if not stored:
-        raise FileNotFoundError(f"no complete totals in {version}, so counts cannot go on from there")
-    return spark.read.schema(TOTALS_SCHEMA).parquet(stored[""])
+def add_up(counts: DataFrame) -> DataFrame:
+    """Counts of several batches as one row per key, with the latest batch that has the key."""
+    return counts.groupBy("level").agg(F.sum("count").alias("count"), F.max("batch_id").alias("batch_id"))
 
 
-def totals_writer(state_dir: str) -> Callable[[DataFrame, int], None]:
-    """Stores the totals after each batch as a version of their own.
+def previous_totals(spark: SparkSession, counts_dir: str, batch_id: int) -> DataFrame:
+    """Totals after the batch before, from the counts that each batch has stored."""
+    merge_batches(spark, counts_dir, COUNTS_SCHEMA, batch_id, add_up)
+    return add_up(read_batches(spark, counts_dir, COUNTS_SCHEMA, before=batch_id)).drop("batch_id")
 
-    Only the previous version is ever read, so versions written earlier in the same
-    run are removed once two newer ones exist; a replayed batch still finds the
-    version before it.
-    """
-    written: list[str] = []
-
-    def write(totals: DataFrame, batch_id: int) -> None:
-        written.append(write_attempt(totals, f"{state_dir}/version={batch_id}"))
-        while len(written) > 2:
-            remove_folder(written.pop(0))
-    return write
 
+def number_updates(rows: DataFrame, counts_dir: str, out_dir: str, batch_id: int) -> DataFrame:
+    """Stores every row's running count per ``level``, going on from the batches before."""
+    before = previous_totals(rows.sparkSession, counts_dir, batch_id)
+    return write_batch(running_count(rows, start=before).select("level", "count"), out_dir, batch_id)
 
-def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = None,
-                      key: str = "level") -> Callable[[DataFrame, int], None]:
-    """Numbers each batch's rows per key on top of the stored totals."""
-    write_totals = totals_writer(state_dir)
 
+def changelog_handler(counts_dir: str, out_dir: str, connect: Viewer | None = None) -> Callable[[DataFrame, int], None]:
+    """Stores and sends one update for each row, then stores the batch's own counts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(key).persist()
+        rows = batch.select("level").persist()
         try:
-            prev = previous_totals(spark, state_dir, batch_id)
-            numbered = running_count(rows, key, start=prev.withColumnRenamed("level", key))
-            updates = write_batch(numbered.select(F.col(key).alias("level"), "count"), out_dir, batch_id)
-            added = rows.groupBy(F.col(key).alias("level")).agg(F.count(F.lit(1)).alias("count"))
-            write_totals(add_counts(prev, added), batch_id)
+            updates = number_updates(rows, counts_dir, out_dir, batch_id)
+            write_batch(rows.groupBy("level").agg(F.count(F.lit(1)).alias("count")), counts_dir, batch_id)
         finally:
             rows.unpersist()
         if connect is not None:
@@ -146,35 +117,39 @@ def changelog_handler(state_dir: str, out_dir: str, connect: Connect | None = No
     return handle
 
 
-def start_changelog(keys: DataFrame, checkpoint: str, state_dir: str, out_dir: str,
-                    connect: Connect | None = None, **trigger) -> StreamingQuery:
+def start_changelog(keys: DataFrame, checkpoint: str, counts_dir: str, out_dir: str,
+                    connect: Viewer | None = None, **trigger) -> StreamingQuery:
     """Per-record mode over a keyed stream (``level`` column)."""
-    return start(keys.select("level"), checkpoint, changelog_handler(state_dir, out_dir, connect),
+    return start(keys.select("level"), checkpoint, changelog_handler(counts_dir, out_dir, connect),
                  "append", **trigger)
 
 
 def read_changelog(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every update written so far."""
-    return read_results(spark, out_dir, f"{TOTALS_SCHEMA}, batch_id INT").select("level", "count")
+    return read_batches(spark, out_dir, COUNTS_SCHEMA).drop("batch_id")
 
 
 # -- chart view kept current ------------------------------------------------------------
 
-def chart_handler(view_dir: str, panel_height: int) -> Callable[[DataFrame, int], None]:
-    """Rebuilds the scaled view from all keys' totals after every batch."""
-    def handle(totals: DataFrame, batch_id: int) -> None:
-        write_batch(scale_to_max(totals, panel_height), view_dir, batch_id)
-    return handle
+VIEW_SCHEMA = "level STRING, count BIGINT, ratio DOUBLE, height BIGINT"
+
+
+def last_batch(rows: DataFrame) -> DataFrame:
+    """Rows of the latest batch among several."""
+    return rows.where(F.col("batch_id") == rows.agg(F.max("batch_id")).scalar())
 
 
 def start_chart_view(keys: DataFrame, checkpoint: str, view_dir: str, panel_height: int = 800,
                      **trigger) -> StreamingQuery:
-    """Complete-mode totals feeding a chart view replaced after each micro-batch."""
-    return start(key_totals(keys), checkpoint, chart_handler(view_dir, panel_height), "complete", **trigger)
+    """Totals of all keys feeding a chart view that is rebuilt after each micro-batch."""
+    def handle(totals: DataFrame, batch_id: int) -> None:
+        merge_batches(totals.sparkSession, view_dir, VIEW_SCHEMA, batch_id, last_batch)
+        write_batch(scale_to_max(totals, panel_height), view_dir, batch_id)
+
+    totals = keys.groupBy("level").agg(F.count(F.lit(1)).alias("count"))
+    return start(totals, checkpoint, handle, "complete", **trigger)
 
 
 def current_view(spark: SparkSession, view_dir: str) -> DataFrame:
     """The view written by the latest batch."""
-    views = read_results(spark, view_dir, "level STRING, count BIGINT, ratio DOUBLE, height INT, batch_id INT")
-    last = views.agg(F.max("batch_id")).scalar()
-    return views.where(F.col("batch_id") == last).drop("batch_id")
+    return last_batch(read_batches(spark, view_dir, VIEW_SCHEMA)).drop("batch_id")

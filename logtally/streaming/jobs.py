@@ -1,9 +1,9 @@
 """The streaming counting jobs, from any line stream to stored results.
 
-``run_key_counts`` is the counter shared by the Kafka and log-line
-jobs: extract keys from a stream of lines and keep totals (or a per-record
-changelog) with checkpointed state under one work folder. Calling it again with
-the same folder resumes from the checkpoint; a new folder starts over.
+``run_key_counts`` extracts keys from a stream of lines and keeps totals (or a per-record
+changelog) with checkpointed state under one work folder; ``run_topic_counts`` does so for
+records of a topic and keeps its positions in the same state. Calling them again with the
+same folder resumes from the checkpoint; a new folder starts over.
 
 By default a run reads what is available and stops (``availableNow``), which
 suits scheduled runs and tests; ``available_now=False`` keeps it running until
@@ -12,47 +12,77 @@ stopped, triggering every ``processing_time``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally import DEFAULT_INDEX, DEFAULT_PATTERN
-from logtally.operators.extract import extract_key
-from logtally.sources.landed import BINARY_FILE_SCHEMA, file_lines
-from logtally.sources.publish import Connect
+from logtally.operators.extract import extract_key, first_key
+from logtally.sources.landed import BINARY_FILE_SCHEMA, is_ignored, numbered_lines
+from logtally.sources.publish import Viewer, publish_counts
+from logtally.sources.storage import read_batches, write_batch
 from logtally.sources.tables import ANY_AGE
-from logtally.sources.storage import read_results
-from logtally.streaming.counts import (latest_totals, read_changelog, run, start, start_changelog,
-                                       start_totals, write_batch)
+from logtally.streaming.counts import COUNTS_SCHEMA, latest, read_changelog, run, run_latest, start, start_changelog
 
 FILES_PER_TRIGGER = 10
 """Files per micro-batch when reading a drop directory line by line."""
 
+TOPIC_SCHEMA = "topic STRING, partition INT, level STRING, count BIGINT, next_offset BIGINT"
+"""State of a topic's job: counts of keys (no topic) and positions in partitions."""
+
 
-def _trigger(available_now: bool, processing_time: str | None) -> dict:
-    return {"available_now": available_now, "processing_time": processing_time}
+def _sender(connect: Viewer | None) -> Callable[[DataFrame], None] | None:
+    return None if connect is None else lambda totals: publish_counts(totals, connect)
 
 
 def run_key_counts(lines: DataFrame, work_dir: str, pattern: str = DEFAULT_PATTERN,
-                   index: int = DEFAULT_INDEX, connect: Connect | None = None,
+                   index: int = DEFAULT_INDEX, connect: Viewer | None = None,
                    per_record: bool = False, available_now: bool = True,
                    processing_time: str | None = "10 seconds") -> DataFrame:
     """Counts keys of a stream with a ``line`` column; returns the stored result.
 
     Totals mode returns ``level, count`` as of the last batch; per-record mode
-    returns every update ``level, count`` emitted so far.
+    returns every update ``level, count`` emitted so far. A key is null where its group
+    took no part in the match.
     """
-    spark = lines.sparkSession
-    keys = extract_key(lines.select("line"), pattern, index).select("level")
-    checkpoint = f"{work_dir}/checkpoint"
-    trig = _trigger(available_now, processing_time)
-    if per_record:
-        query = start_changelog(keys, checkpoint, f"{work_dir}/state", f"{work_dir}/updates", connect, **trig)
-    else:
-        query = start_totals(keys, checkpoint, f"{work_dir}/updates", connect, **trig)
-    run(query)
+    keys = extract_key(lines.select("line"), pattern, index, null_groups=True).select("level")
     if per_record:
-        return read_changelog(spark, f"{work_dir}/updates")
-    return latest_totals(spark, f"{work_dir}/updates")
+        run(start_changelog(keys, f"{work_dir}/checkpoint", f"{work_dir}/counts", f"{work_dir}/updates", connect,
+                            available_now=available_now, processing_time=processing_time))
+        return read_changelog(lines.sparkSession, f"{work_dir}/updates")
+    totals = keys.groupBy("level").agg(F.count(F.lit(1)).alias("count"))
+    return run_latest(totals, work_dir, COUNTS_SCHEMA, ["level"], _sender(connect), available_now, processing_time)
+
+
+def run_topic_counts(records: DataFrame, work_dir: str, pattern: str = DEFAULT_PATTERN,
+                     index: int = DEFAULT_INDEX, connect: Viewer | None = None, available_now: bool = True,
+                     processing_time: str | None = "10 seconds") -> DataFrame:
+    """Counts keys of a stream of ``topic, partition, offset, line``; returns ``level, count``.
+
+    The same state keeps each partition's position, see ``topic_positions``. Records without
+    a line or a match move it on like any other.
+    """
+    entry = "struct<topic:string,partition:int,level:string,next_offset:bigint>"
+    keys = F.transform(F.coalesce(first_key(F.col("line"), pattern, index), F.array().cast("array<string>")), lambda key: F.struct(
+        F.lit(None), F.lit(None), key, F.lit(None)).cast(entry))
+    position = F.struct("topic", "partition", F.lit(None), F.col("offset") + 1).cast(entry)
+    state = records.select(F.explode(F.concat(keys, F.array(position))).alias("entry")).select("entry.*").groupBy(
+        "topic", "partition", "level").agg(F.count(F.lit(1)).alias("count"), F.max("next_offset").alias("next_offset"))
+    send = _sender(connect)
+    rows = run_latest(state, work_dir, TOPIC_SCHEMA, ["topic", "partition", "level"],
+                      send and (lambda changed: send(_totals(changed))), available_now, processing_time)
+    return _totals(rows)
+
+
+def _totals(state: DataFrame) -> DataFrame:
+    return state.where("topic IS NULL").select("level", "count")
+
+
+def topic_positions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """``topic, partition, next_offset``: where ``run_topic_counts`` goes on in each partition."""
+    state = latest("topic", "partition", "level")(read_batches(spark, f"{work_dir}/updates", TOPIC_SCHEMA))
+    return state.where("topic IS NOT NULL").select("topic", "partition", "next_offset")
 
 
 def stream_directory(spark: SparkSession, source_dir: str, archive_dir: str | None = None,
@@ -74,46 +104,25 @@ def stream_directory(spark: SparkSession, source_dir: str, archive_dir: str | No
 def run_directory_lines(spark: SparkSession, source_dir: str, work_dir: str,
                         files_per_trigger: int = FILES_PER_TRIGGER,
                         archive_dir: str | None = None) -> DataFrame:
-    """Streams the lines of new files into a Parquet table: path, line_no, line.
+    """Stores the lines of new files as a table: ``path, line_no, line``.
 
-    The file sink commits each batch exactly once, so a restart neither loses nor
-    repeats lines."""
-    files = stream_directory(spark, source_dir, archive_dir, files_per_trigger)
-    lines = file_lines(files.select("path", "content")).select("path", "line_no", "line")
+    The stream hands over names; each batch reads its files as text, which Spark splits over
+    tasks whatever their size. A restart neither loses nor repeats lines."""
     out = f"{work_dir}/lines"
-    query = lines.writeStream.format("parquet").option("path", out) \
-        .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
-    run(query)
-    return spark.read.parquet(out)
-
-
-def stream_latest_by_key(updates: DataFrame, work_dir: str) -> DataFrame:
-    """Streaming fold of ``recv_seq, level, count`` updates into the latest count per
-    key; returns ``level, count, recv_seq`` after the available input."""
-    latest = updates.groupBy("level").agg(
-        F.max(F.struct(F.col("recv_seq"), F.col("count"))).alias("_l"))
-    latest = latest.select("level", F.col("_l.count").alias("count"), F.col("_l.recv_seq").alias("recv_seq"))
-    out = f"{work_dir}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    run(start(latest, f"{work_dir}/checkpoint", handle, "update"))
-    log = read_results(updates.sparkSession, out, "level STRING, count BIGINT, recv_seq BIGINT, batch_id INT")
-    return log.groupBy("level").agg(F.max(F.struct("recv_seq", "count")).alias("_l")) \
-        .select("level", F.col("_l.count").alias("count"), F.col("_l.recv_seq").alias("recv_seq"))
+        names = [row.path for row in batch.where(~is_ignored(F.col("path"))).select("path").collect()]
+        with numbered_lines(batch.sparkSession, names) as lines:
+            write_batch(lines, out, batch_id)
 
+    files = stream_directory(spark, source_dir, archive_dir, files_per_trigger).select("path")
+    run(start(files, f"{work_dir}/checkpoint", handle, "append"))
+    return read_batches(spark, out, "path STRING, line_no BIGINT, line STRING").drop("batch_id")
 
-def run_positions(records: DataFrame, work_dir: str) -> DataFrame:
-    """Keeps, in checkpointed state, the next offset to read per topic partition of
-    a record stream; returns ``topic, partition, next_offset`` after the available
-    input. Tombstones and unmatched records advance the position like any other."""
-    positions = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    out = f"{work_dir}/positions"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    run(start(positions, f"{work_dir}/checkpoint", handle, "update"))
-    log = read_results(records.sparkSession, out, "topic STRING, partition INT, next_offset BIGINT, batch_id INT")
-    return log.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+def stream_latest_by_key(updates: DataFrame, work_dir: str) -> DataFrame:
+    """Streaming fold of ``recv_seq, level, count`` updates into the latest count per
+    key; returns ``level, count, recv_seq`` after the available input."""
+    newest = updates.groupBy("level").agg(F.max(F.struct("recv_seq", "count")).alias("_l")) \
+        .select("level", "_l.count", "_l.recv_seq")
+    return run_latest(newest, work_dir, f"{COUNTS_SCHEMA}, recv_seq BIGINT", ["level"])

@@ -1,10 +1,12 @@
 import gzip
 import os
+import resource
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from logtally.plans import landed
-from logtally.sources.landed import BINARY_FILE_SCHEMA, audit_files, file_lines, quarantine_directory
+from logtally.sources.landed import BINARY_FILE_SCHEMA, audit_files, file_lines, gzip_lines, numbered_lines, quarantine_directory
 from tests.helpers import spark_rows
 
 
@@ -96,3 +98,45 @@ def test_text_round_trip_splits_and_blanks(spark, scratch):
     assert back == sorted(["[INFO] a", "[WARN] b", "[INFO] c", "", "", "[INFO] d", ""])
     counts = {r.level: r["count"] for r in counts_with_rejects(read_lines(spark, folder)).collect()}
     assert counts == {"INFO": 3, "WARN": 1, None: 3}
+
+
+def test_archives_are_checked_piece_by_piece():
+    whole = gzip.compress(b"a\r\nb\rc\n")
+    wide = gzip.compress(b"x" * (1 << 20) + b"\r\n" + b"y" * ((1 << 20) - 3) + b"\r\n" + b"z")
+    assert gzip_lines(whole) == 3 and gzip_lines(whole + gzip.compress(b"d")) == 4 and gzip_lines(wide) == 3
+    assert gzip_lines(gzip.compress(b"")) == 0 and gzip_lines(gzip.compress(b"\xef\xbb\xbf")) == 0
+    assert gzip_lines(gzip.compress(b"\xef\xbb\xbfa")) == 1 and gzip_lines(gzip.compress(b"\n\n")) == 2
+    for bad in (None, b"", b"plain", whole[:-1], whole[:10], whole + b"more", whole[:-6] + b"\x00" + whole[-5:]):
+        assert gzip_lines(bad) is None
+    for size in range(1, len(whole)):
+        assert gzip_lines(whole[:size]) is None
+
+
+def test_an_archive_larger_than_memory_allows_is_audited():
+    """3 GB of lines in a small archive: two million of them in each of its members."""
+    member = gzip.compress(b"[INFO] " + b"a" * 42 + b"\n" + (b"[WARN] " + b"b" * 42 + b"\n") * 1_999_999, 1)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    assert gzip_lines(member * 30) == 60_000_000
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 100_000
+
+
+def test_lines_of_split_files_are_numbered(spark, scratch):
+    names = ["large one+%41.log", "a[1] {x}?*.log", "文件.log.gz", "misnamed.bz2", "cut.gz"]
+    lines = [f"line {i} \xe9" for i in range(60_000)]
+    text = "﻿" + "\r\n".join(lines)
+    data = [text.encode(), b"one\n\ntwo", gzip.compress(b"\xef\xbb\xbfa\rb\n"), b"plain\n", gzip.compress(b"a")[:-3]]
+    for name, content in zip(names, data):
+        with open(f"{scratch}/{name}", "wb") as out:
+            out.write(content)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        with numbered_lines(spark, [f"file:{scratch}/{name}" for name in names]) as numbered:
+            tasks = numbered.where(F.col("path").contains("large")).select(F.spark_partition_id()).distinct().count()
+            got = {(r.path.rpartition("/")[2], r.line_no): r.line for r in numbered.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert tasks > 5
+    expected = {(names[0], i): line for i, line in enumerate(lines, 1)}
+    expected |= {(names[1], 1): "one", (names[1], 2): "", (names[1], 3): "two", (names[2], 1): "a", (names[2], 2): "b"}
+    assert got == expected | {(names[3], 1): "plain"}

@@ -15,7 +15,7 @@ def plan_of(df) -> str:
 
 
 def test_flagship_count_is_one_exchange_with_pushdown(spark, sf01):
-    plan = plan_of(log_lines.file_level_counts(spark, sf01))
+    plan = plan_of(log_lines.level_totals(spark, sf01))
     assert len(re.findall(r"\bExchange \(", plan)) == 1
     assert "PushedFilters: [IsNotNull(line)]" in plan
     assert "ReadSchema: struct<line:string>" in plan

@@ -15,7 +15,7 @@ from logtally.plans.stored_totals import incremental_level_totals
 from logtally.sources.landed import quarantine_directory
 from logtally.sources.storage import complete_attempts, filesystem_of
 from logtally.sources.tables import stream_parquet
-from logtally.streaming import counts, directory
+from logtally.streaming import directory
 from logtally.streaming.counts import changelog_handler, current_view, run, start_chart_view
 from logtally.streaming.directory import run_directory_job, start_report
 from logtally.streaming.jobs import run_key_counts, stream_latest_by_key
@@ -104,7 +104,8 @@ def test_directory_job_goes_on_after_files_were_archived(spark, scratch):
 
 
 def directory_start(spark, root, **options):
-    totals = run_directory_job(spark, *(f"file:{root}/{f}" for f in ("landing", "archive", "bad", "work")), **options)
+    totals = run_directory_job(spark, *(f"file:{root}/{f}" for f in ("landing", "archive", "bad", "work")),
+                               settled_seconds=0, **options)
     return Counter(tuple(r) for r in totals.collect())
 
 
@@ -148,8 +149,7 @@ def test_directory_job_resumes_after_a_stop(spark, scratch, monkeypatch, per_rec
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(directory, "move_files" if stop == "while files are moved" else "previous_totals", fail)
-        patched.setattr(counts, "previous_totals", fail if stop != "while files are moved" else counts.previous_totals)
+        patched.setattr(directory, "move_files" if stop == "while files are moved" else "bad_archives", fail)
         with pytest.raises(Exception, match="stopped"):
             directory_start(spark, scratch, per_record=per_record)
     put(f"{scratch}/landing/c.log", b"[INFO] c\n")
@@ -160,7 +160,7 @@ def test_directory_job_resumes_after_a_stop(spark, scratch, monkeypatch, per_rec
 
 def test_a_large_plain_file_is_read_by_several_tasks(spark, scratch):
     put(f"{scratch}/large.log", b"[INFO] a line of the large file\n" * 1_500_000)
-    lines = directory.lines_of(spark, [f"file:{scratch}/large.log"])
+    lines = directory.text_lines(spark, [f"file:{scratch}/large.log"])
     tasks = lines.groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 1_500_000
 

@@ -102,13 +102,17 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert got == [("INFO", 1), ("INFO", 2), ("INFO", 3), ("WARN", 1)]
 
 
-def test_old_totals_versions_are_removed_within_a_run(spark, scratch):
-    from logtally.streaming.counts import changelog_handler, read_changelog
+def test_batches_store_their_own_counts_and_tens_are_merged(spark, scratch):
+    from logtally.sources.storage import complete_attempts
+    from logtally.streaming.counts import changelog_handler, previous_totals, read_changelog
     root = "file:" + scratch
-    handle = changelog_handler(f"{root}/state", f"{root}/updates")
-    for batch_id in range(5):
-        handle(spark.createDataFrame([("INFO",), ("WARN",)], "level STRING"), batch_id)
-    left = [folder for folder, _, files in os.walk(os.path.join(scratch, "state")) if files]
-    assert sorted(os.path.basename(os.path.dirname(folder)) for folder in left) == ["version=3", "version=4"]
-    got = sorted(tuple(r) for r in read_changelog(spark, f"{root}/updates").collect())
-    assert got == sorted([("INFO", i) for i in range(1, 6)] + [("WARN", i) for i in range(1, 6)])
+    handle = changelog_handler(f"{root}/counts", f"{root}/updates")
+    for batch_id in range(23):
+        handle(spark.createDataFrame([("INFO",), (None,)] if batch_id % 2 else [("INFO",)], "level STRING"), batch_id)
+    assert {r.level: r["count"] for r in previous_totals(spark, f"{root}/counts", 23).collect()} == {"INFO": 23, None: 11}
+    own = spark.read.parquet(complete_attempts(f"{root}/counts")["batches=22-22"])
+    assert [(r.level, r["count"]) for r in own.collect()] == [("INFO", 1)]
+    names = set(complete_attempts(f"{root}/counts"))
+    assert {"batches=0-9", "batches=10-19"} <= names and "batches=0-0" not in names and len(names) <= 15
+    got = Counter((r.level, r["count"]) for r in read_changelog(spark, f"{root}/updates").collect())
+    assert got == Counter([("INFO", i) for i in range(1, 24)] + [(None, i) for i in range(1, 12)])
