@@ -57,12 +57,12 @@ def first_match_groups(line: Column, pattern: str, index: int) -> Column:
     return F.slice(F.regexp_extract_all(line, F.lit(pattern), index), 1, 1)
 
 
-def first_key(line: Column, pattern: str, index: int) -> Column:
-    """As ``first_match_groups``, but a group that took no part in the match is null, not ``""``."""
-    groups = first_match_groups(line, pattern, index)
-    if index == 0:
-        return groups
-    return F.transform(groups, lambda key: F.when((key != "") | group_took_part(line, pattern, index), key))
+def captured_key(key: Column, line: Column, pattern: str, index: int) -> Column:
+    """An extracted key, null where it is ``""`` because its group took no part in the match.
+
+    Only empty keys are tested, in a step of their own behind the extraction.
+    """
+    return key if index == 0 else F.when((key != F.lit("")) | group_took_part(line, pattern, index), key)
 
 
 def extract_key(df: DataFrame, pattern: str = DEFAULT_PATTERN, index: int = DEFAULT_INDEX,
@@ -74,8 +74,9 @@ def extract_key(df: DataFrame, pattern: str = DEFAULT_PATTERN, index: int = DEFA
     empty). With ``null_groups`` an empty key becomes null when its group took
     no part in the match.
     """
-    key = first_key if null_groups else first_match_groups
-    return select_lines(df, line_col).select("*", F.explode(key(F.col("line"), pattern, index)).alias(key_col))
+    line = F.col("line")
+    keyed = select_lines(df, line_col).select("*", F.explode(first_match_groups(line, pattern, index)).alias(key_col))
+    return keyed.withColumn(key_col, captured_key(F.col(key_col), line, pattern, index)) if null_groups else keyed
 
 
 def line_outcome(line: Column, pattern: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally import DEFAULT_INDEX, DEFAULT_PATTERN
-from logtally.operators.extract import extract_key, first_key
+from logtally.operators.extract import captured_key, extract_key, first_match_groups
 from logtally.sources.landed import BINARY_FILE_SCHEMA, is_ignored, numbered_lines
 from logtally.sources.publish import Viewer, publish_counts
 from logtally.sources.storage import read_batches, write_batch
@@ -63,12 +63,15 @@ def run_topic_counts(records: DataFrame, work_dir: str, pattern: str = DEFAULT_P
     The same state keeps each partition's position, see ``topic_positions``. Records without
     a line or a match move it on like any other.
     """
+    line, level = F.col("line"), F.col("entry.level")
     entry = "struct<topic:string,partition:int,level:string,next_offset:bigint>"
-    keys = F.transform(F.coalesce(first_key(F.col("line"), pattern, index), F.array().cast("array<string>")), lambda key: F.struct(
-        F.lit(None), F.lit(None), key, F.lit(None)).cast(entry))
+    keys = F.transform(F.coalesce(first_match_groups(line, pattern, index), F.array().cast("array<string>")),
+                       lambda key: F.struct(F.lit(None), F.lit(None), key, F.lit(None)).cast(entry))
     position = F.struct("topic", "partition", F.lit(None), F.col("offset") + 1).cast(entry)
-    state = records.select(F.explode(F.concat(keys, F.array(position))).alias("entry")).select("entry.*").groupBy(
-        "topic", "partition", "level").agg(F.count(F.lit(1)).alias("count"), F.max("next_offset").alias("next_offset"))
+    entries = records.select("line", F.explode(F.concat(keys, F.array(position))).alias("entry")).select(
+        "entry.topic", "entry.partition", "entry.next_offset", captured_key(level, line, pattern, index).alias("level"))
+    state = entries.groupBy("topic", "partition", "level").agg(
+        F.count(F.lit(1)).alias("count"), F.max("next_offset").alias("next_offset"))
     send = _sender(connect)
     rows = run_latest(state, work_dir, TOPIC_SCHEMA, ["topic", "partition", "level"],
                       send and (lambda changed: send(_totals(changed))), available_now, processing_time)
