@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.tables import lists, prefer_small_batches
@@ -27,9 +27,24 @@ ship_by_value(__name__)
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
-def _category(letter: str) -> str:
-    """Character-class ranges of all code points in a Unicode general category."""
-    codes = [c for c in range(0x110000) if unicodedata.category(chr(c))[0] == letter]
+# Letters and numbers that came with Unicode 16.0, first and last code point of each range.
+NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0)]
+NEW_NUMBERS = [
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+    (0x1E5F1, 0x1E5FA)]
+
+
+def _category(letter: str, new: list[tuple[int, int]]) -> str:
+    """Character-class ranges of all code points in a Unicode general category.
+
+    Python's own tables may be older than Unicode 16.0, so what that added is given in ``new``.
+    """
+    added = {code for first, last in new for code in range(first, last + 1)}
+    codes = [c for c in range(0x110000) if unicodedata.category(chr(c))[0] == letter or c in added]
     firsts = [c for c, before in zip(codes, [-2, *codes], strict=False) if c != before + 1]
     lasts = [c for c, after in zip(codes, [*codes[1:], -2], strict=True) if c + 1 != after]
     return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(firsts, lasts, strict=True))
@@ -43,7 +58,7 @@ def split_pattern() -> str:
     space before it, and white space, without its last character if a word follows.
     The classes are spelled out because ``re`` has none for Unicode categories.
     """
-    letter, number = _category("L"), _category("N")
+    letter, number = _category("L", NEW_LETTERS), _category("N", NEW_NUMBERS)
     return (f"'(?:[stmd]|re|ve|ll)| ?[{letter}]+| ?[{number}]+| ?[^{WHITE}{letter}{number}]+"
             f"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
@@ -160,18 +175,34 @@ class Decoder:
         return self.data[np.repeat(self.starts[ids] - begins, lengths) + np.arange(lengths.sum())].tobytes()
 
 
+def _shared(spark: SparkSession, ranks_path: str, pattern: str | None = None):
+    """Functions that give a task the encoder and decoder for a rank file.
+
+    They are made inside the broadcast value, which a Python worker keeps from task to task,
+    so that the pieces it has met stay known.
+    """
+    prefer_small_batches(spark)
+    shared = spark.sparkContext.broadcast({"ranks": read_ranks(ranks_path)})
+    pattern = pattern or split_pattern()
+
+    def once(name: str, make):
+        if name not in shared.value:
+            shared.value[name] = make(shared.value["ranks"])
+        return shared.value[name]
+
+    return (lambda: once("encoder", lambda ranks: BytePairEncoder(ranks, pattern))), lambda: once("decoder", Decoder)
+
+
 def encoder(spark: SparkSession, ranks_path: str, pattern: str | None = None):
     """Column function from a text to the array of its token ids.
 
     ``pattern`` cuts texts into pieces, by default ``split_pattern()``. Special tokens are
     ordinary text. Null and empty texts give an empty array.
     """
-    prefer_small_batches(spark)
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-    pattern = pattern or split_pattern()
+    get_encoder, _ = _shared(spark, ranks_path, pattern)
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = BytePairEncoder(ranks.value, pattern)
+        bpe = get_encoder()
         for texts in columns:
             coded = [bpe.encode(text.as_py() or "") for text in texts]
             yield lists(np.frombuffer(b"".join(coded), "<i4"), [len(one) // 4 for one in coded])
@@ -181,11 +212,10 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str | None = None):
 
 def decoder(spark: SparkSession, ranks_path: str):
     """Column function from an array of token ids to the bytes they stand for; null gives null."""
-    prefer_small_batches(spark)
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    _, get_decoder = _shared(spark, ranks_path)
 
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = Decoder(ranks.value)
+        tokens = get_decoder()
         for ids in columns:
             yield pa.array([None if one.values is None else tokens.decode(one.values.to_numpy()) for one in ids],
                            pa.binary())
@@ -193,12 +223,25 @@ def decoder(spark: SparkSession, ranks_path: str):
     return F.arrow_udf(decode, "binary")
 
 
-def sequence_digest(ids: Column) -> Column:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers, in lower-case hex."""
-    def digest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import hashlib
-        for column in columns:
-            yield pa.array([None if one.values is None else hashlib.sha256(
-                one.values.to_numpy().astype("<u4").tobytes()).hexdigest() for one in column], pa.string())
+def round_trip_digests(spark: SparkSession, ranks_path: str, pattern: str | None = None):
+    """Column function from a text to ``struct<n_tokens, ids_sha256, decoded_sha256>``.
+
+    The text is encoded and its ids decoded again in one step, which only the digests leave:
+    of the ids as little-endian unsigned 32-bit integers, and of the decoded bytes, both in lower-case hex.
+    """
+    get_encoder, get_decoder = _shared(spark, ranks_path, pattern)
 
-    return F.arrow_udf(digest, "string")(ids)
+    def digest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from hashlib import sha256
+        bpe, tokens = get_encoder(), get_decoder()
+        for texts in columns:
+            rows = []
+            for text in texts:
+                ids = bpe.encode(text.as_py() or "")
+                rows.append((len(ids) // 4, sha256(ids).hexdigest(),
+                             sha256(tokens.decode(np.frombuffer(ids, "<i4"))).hexdigest()))
+            yield pa.StructArray.from_arrays(
+                [pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))],
+                ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return F.arrow_udf(digest, "struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")

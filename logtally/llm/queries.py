@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.byte_bpe import decoder, encoder, sequence_digest
+from logtally.llm.byte_bpe import round_trip_digests
 from logtally.llm.decontamination import benchmark_overlaps
 from logtally.llm.near_duplicates import near_duplicates
 from logtally.llm.quality import quality_rules
@@ -78,12 +78,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coded_documents(documents: DataFrame) -> DataFrame:
     """Number and digest of each document's byte-level tokens, and digest of the bytes they decode to."""
-    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
-    spark = documents.sparkSession
-    coded = documents.select("doc_id", encoder(spark, ranks)("text").alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        sequence_digest(F.col("ids")).alias("ids_sha256"),
-                        F.sha2(decoder(spark, ranks)("ids"), 256).alias("decoded_sha256"))
+    digests = round_trip_digests(documents.sparkSession, _vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return documents.select("doc_id", digests("text").alias("coded")).select("doc_id", "coded.*")
 
 
 def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,12 +63,14 @@ def token_counter(spark: SparkSession, tokenizer_path: str):
     """
     prefer_small_batches(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast({"definition": file.read()})
 
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import os
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        counter = TokenCounter(definition.value)
+        if "counter" not in shared.value:  # a Python worker keeps it, with the words it knows, for its next task
+            shared.value["counter"] = TokenCounter(shared.value["definition"])
+        counter = shared.value["counter"]
         for texts in columns:
             whole = (text.as_py() or "" for text in texts)
             yield pa.array([n for batch in batches_by_size(whole) for n in counter.count(batch)], pa.int64())
