@@ -8,6 +8,10 @@ only, so candidate pairs grow with the documents and not with the square of a bu
 One hub is the document that shares most buckets with others: changed copies of one text
 are often too unlike each other, yet all close to that text. The other is any document,
 a different one in every bucket.
+
+Where the members of a bucket still belong to several groups after that, they are dealt anew
+by two of their buckets at a time. Documents that are really alike share many such pairs of
+buckets, and each of them has few members, so that one of the two is a hub in some of them.
 """
 
 from __future__ import annotations
@@ -90,6 +94,41 @@ def _confirm(length: int, percent: int):
     return confirm
 
 
+SMALL = 4
+"""Two hubs compare nearly all pairs of a bucket with so many members."""
+
+
+def shared_buckets(members: DataFrame, name: str) -> DataFrame:
+    """Members of buckets that hold more than one, with the bucket's ``size``."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(members.join(sizes, "key"), name)
+
+
+def hub_pairs(buckets: DataFrame, percent: int, group: str | None = None) -> DataFrame:
+    """Pairs ``a < b`` of each member and its bucket's hubs that may be alike by their sizes.
+
+    With a column ``group``, there are eight hubs by chance, and only pairs of different groups are given.
+    """
+    own = F.col(group or "id")
+    member = F.struct(F.col("id").alias("hub"), F.col("n_shingles").alias("n_hub"), own.alias("hub_group"))
+    ranks = [F.xxhash64("key", "id", F.lit(turn)) for turn in range(8 if group else 1)]
+    if group is None:
+        buckets = buckets.join(buckets.groupBy("id").agg(F.sum("size").alias("met")), "id")
+        ranks.append(F.struct("met", ranks[0]))
+    hubs = buckets.groupBy("key").agg(F.array(*[F.max_by(member, rank) for rank in ranks]).alias("hubs"))
+    return buckets.select("id", "n_shingles", "key", own.alias("own_group")).join(hubs, "key").select(
+        "id", "n_shingles", "own_group", F.inline("hubs")).where(
+        (F.col("own_group") != F.col("hub_group"))
+        & (100 * F.least("n_shingles", "n_hub") >= percent * F.greatest("n_shingles", "n_hub"))).select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets overlap enough."""
+    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 75, bands: int = 32, rows: int = 4) -> DataFrame:
     """Groups of documents whose shingle sets overlap by at least ``percent`` percent.
@@ -114,23 +153,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = sketches.where("id IS NOT NULL AND n_shingles > 0")
     same = ["n_shingles", "sum", "xor"]
     firsts = known.groupBy(*same).agg(F.min(F.struct("id", "keys")).alias("first")).select(*same, "first.*")
-    buckets = firsts.select("id", "n_shingles", F.explode("keys").alias("key"))
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = stored(buckets.join(sizes, "key"), "buckets")
-    met = buckets.groupBy("id").agg(F.sum("size").alias("met"))
-    member, chance = F.struct(F.col("id").alias("hub"), F.col("n_shingles").alias("n_hub")), F.xxhash64("key", "id")
-    hubs = buckets.join(met, "id").groupBy("key").agg(
-        F.max_by(member, F.struct("met", chance)).alias("middle"), F.max_by(member, chance).alias("any"))
-    pairs = buckets.join(hubs, "key").select("id", "n_shingles", F.inline(F.array("middle", "any"))).where(
-        (F.col("id") != F.col("hub"))
-        & (100 * F.least("n_shingles", "n_hub") >= percent * F.greatest("n_shingles", "n_hub"))).select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    pairs = stored(pairs, "pairs")
-
-    links = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-             .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle, percent), "a long, b long"))
-    copies = known.join(firsts.select(*same, F.col("id").alias("first")), same).select("id", "first")
-    found = connected_components(links.union(copies.where("id <> first")))
+    copies = known.join(firsts.select(*same, F.col("id").alias("first")), same).select("id", "first").where("id <> first")
+    buckets = shared_buckets(firsts.select("id", "n_shingles", F.explode("keys").alias("key")), "buckets")
+    pairs = stored(hub_pairs(buckets, percent), "pairs")
+    found = connected_components(_alike(pairs, texts, shingle, percent).union(copies))
+
+    groups = found.withColumnRenamed("node", "id")
+    grouped = buckets.where(f"size > {SMALL}").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = grouped.join(mixed.select("key"), "key").groupBy("id", "n_shingles", "component").agg(
+        F.array_sort(F.collect_set("key")).alias("keys"))
+    two = F.expr("flatten(transform(keys, (a, i) -> transform(slice(keys, i + 2, size(keys)), b -> xxhash64(a, b))))")
+    finer = shared_buckets(members.select("id", "n_shingles", "component", F.explode(two).alias("key")), "finer-buckets")
+    apart = stored(hub_pairs(finer, percent, "component").join(pairs, ["a", "b"], "left_anti"), "pairs")
+    found = connected_components(found.union(_alike(apart, texts, shingle, percent)))
     return sketches.join(found, sketches["id"] == found["node"], "left").select(
         sketches["id"].alias("doc_id"), "n_shingles",
         F.coalesce("component", "id").alias("component_id"),
