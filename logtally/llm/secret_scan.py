@@ -99,25 +99,33 @@ def _secrets(text: str) -> list[str]:
     return [text[span.start:span.end] for span, _ in scan(text)[0]]
 
 
+def _legible(text: str) -> bool:
+    """Whether at most one character, or one in eight, is no text: a few control codes or foreign bytes are."""
+    if text.isprintable():
+        return "\ufffd" not in text or text.count("\ufffd") <= max(1, len(text) // 8)
+    return sum(c == "\ufffd" or not (c.isprintable() or c.isspace()) for c in text) <= max(1, len(text) // 8)
+
+
 def _decoded(run: str) -> tuple[str, bool] | None:
     """The text that base64 stands for, and whether it is too large to keep more than its secrets."""
     core = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(core + "=" * (-len(core) % 4))
         if not data.startswith(tuple(magic for magic, _ in PACKED)):
-            text, found, large = data.decode(), [], False
+            text, found, large = data.decode("utf-8", "replace"), [], False
+            if not _legible(text):
+                return None
         else:
-            decoder, text, found, large = codecs.getincrementaldecoder("utf-8")(), "", [], False
+            decoder, text, found, large = codecs.getincrementaldecoder("utf-8")("replace"), "", [], False
             for piece in _unpacked(data):
                 text += decoder.decode(piece)
                 if len(text) > UNPACKED_CHARS:
                     found, text, large = found + _secrets(text), text[-OVERLAP:], True
-            text = text or data.decode()
-    except (binascii.Error, UnicodeDecodeError):
+    except binascii.Error:
         return None
     if large:
         return "\n".join(found + _secrets(text)), True
-    return (text, False) if text and all(c.isprintable() or c.isspace() for c in text) else None
+    return (text, False) if text else None
 
 
 def _may_decode(run: str) -> bool:
@@ -125,10 +133,7 @@ def _may_decode(run: str) -> bool:
     data = base64.b64decode(run[:SHORTEST].replace("-", "+").replace("_", "/"))
     if data.startswith(tuple(magic for magic, _ in PACKED)):
         return True
-    try:
-        return all(c.isprintable() or c.isspace() for c in codecs.getincrementaldecoder("utf-8")().decode(data))
-    except UnicodeDecodeError:
-        return False
+    return _legible(codecs.getincrementaldecoder("utf-8")("replace").decode(data))
 
 
 def _base64(text: str, start: int, end: int) -> Plain | None:
@@ -219,6 +224,21 @@ def unwrap(text: str) -> tuple[Layer | None, int]:
     return (Layer("".join([*parts, text[at:]]), starts, sources, widths) if parts else None), packed
 
 
+class Cover:
+    """Tells whether a span lies within one of its kind that was added before."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[list[int]] = [[] for _ in KINDS]
+        self.ends: list[list[int]] = [[] for _ in KINDS]
+        for span in sorted(spans):
+            self.starts[span.kind].append(span.start)
+            self.ends[span.kind].append(max([span.end, *self.ends[span.kind][-1:]]))
+
+    def holds(self, span: Span) -> bool:
+        at = bisect_right(self.starts[span.kind], span.start)
+        return at > 0 and self.ends[span.kind][at - 1] >= span.end
+
+
 def scan(text: str) -> tuple[list[tuple[Span, int]], int]:
     """All spans with the depth they were found at (0: the surface), in order; and the runs scanned in pieces."""
     found = {span: 0 for span in surface_spans(text)}
@@ -227,11 +247,13 @@ def scan(text: str) -> tuple[list[tuple[Span, int]], int]:
     while layer and layer.text not in seen:
         seen.add(layer.text)
         layers.append(layer)
-        for span in surface_spans(layer.text):
+        cover, reached = Cover(list(found)), [-1] * len(KINDS)
+        for span in sorted(surface_spans(layer.text)):
             for each in reversed(layers):
                 span = each.above(span)
-            if not any(s.kind == span.kind and s.start <= span.start and span.end <= s.end for s in found):
+            if span.end > reached[span.kind] and not cover.holds(span):  # spans of a layer come in order
                 found[span] = len(layers)
+                reached[span.kind] = span.end
         layer, more = unwrap(layer.text)
         packed = max(packed, more)
     return sorted(found.items()), packed
