@@ -27,6 +27,8 @@ so the rows cross the network once.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,6 +179,13 @@ def _keyed(df: DataFrame, key: str) -> DataFrame:
     return df.withColumns({_HAS_KEY: has, _KEY: value})
 
 
+def side_by_side(counts: dict[str, DataFrame]) -> DataFrame:
+    """Counts per ``level`` of several sources: a column ``<name>_count`` for each, 0 where it lacks the key, and ``total``."""
+    rows = reduce(DataFrame.union, [df.select(F.lit(name).alias("_source"), "level", "count") for name, df in counts.items()])
+    own = [F.coalesce(F.sum(F.when(F.col("_source") == name, F.col("count"))), F.lit(0)).alias(f"{name}_count") for name in counts]
+    return rows.groupBy("level").agg(*own, F.sum("count").alias("total"))
+
+
 def running_count(df: DataFrame, key: str = "level", order: list[str] | None = None,
                   out: str = "count", buckets: int | None = None,
                   bounds_from: DataFrame | None = None,
