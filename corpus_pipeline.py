@@ -20,15 +20,20 @@ from logtally.session import table_path
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold."""
-    scored = toxicity(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return scored.where("NOT toxic").select(docs.columns)
+    own = {c: f"_{n}" for n, c in enumerate(docs.columns) if c not in ("doc_id", "text")}  # may be named as the scores are
+    scored = toxicity(docs.withColumnsRenamed(own), spark.read.parquet(table_path(tables_dir, "labels")))
+    return scored.where("NOT toxic").drop("scores", "toxic").withColumnsRenamed({new: c for c, new in own.items()}).select(
+        docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group, and all that are in none; repeated rows of an id are one document."""
+    """One document of each group, and all that are in none.
+
+    Rows with the same id and text are one document; rows with one id are judged together.
+    """
     gone = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL")).select(
+    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id IS NULL")).select(
         docs.columns)
 
 
