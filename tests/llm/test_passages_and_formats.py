@@ -137,3 +137,39 @@ def test_canonical_urls(spark):
     row = spark.range(1).select(canonical_url(F.lit("https://www.Site.org/a//?utm_medium=x&id=3&ref=y#z")).alias("a"),
                                 canonical_url(F.lit("https://site.org?ref=y")).alias("b")).first()
     assert tuple(row) == ("site.org/a?id=3", "site.org")
+
+
+def test_passage_with_changes_whose_parts_are_common(spark):
+    rng = random.Random(9)
+    passage = text_of(rng, 60)
+    changed = [w if i not in (9, 29, 48) else "other" for i, w in enumerate(passage)]
+    parts = {1: passage[:30], 2: passage[30:], 3: passage, 4: passage[:30], 5: passage[30:], 6: changed}
+    rows = [(i, " ".join([*text_of(rng, 40), *part, *text_of(rng, 40)])) for i, part in parts.items()]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(6, 40, 100, 3, 40, 100, 57)]
+
+
+def test_share_of_changed_passages_that_is_found(spark):
+    rng = random.Random(10)
+    rows, least_found = [], {6: 100, 9: 100, 12: 98, 15: 90}
+    for changes in least_found:
+        for i in range(100):
+            passage = text_of(rng, 60)
+            changed = list(passage)
+            for place in rng.sample(range(60), changes):
+                changed[place] = f"other{rng.random()}"
+            rows += [(1000 * changes + i, " ".join([*text_of(rng, 40), *passage, *text_of(rng, 40)])),
+                     (1000 * changes + 500 + i, " ".join([*text_of(rng, 40), *changed, *text_of(rng, 40)]))]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.source_id + 500 for r in got)
+    found = {changes: len({r.doc_id for r in got if r.doc_id // 1000 == changes}) for changes in least_found}
+    assert all(found[changes] >= least for changes, least in least_found.items()), found
+
+
+def test_passages_of_odd_tables(spark):
+    rng = random.Random(11)
+    text = " ".join(text_of(rng, 50_000))
+    rows = [(1, text, 1), (1, text, 2), (2, text, 3), (3, None, 4), (None, text, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source long").withColumn("part", F.lit("x"))
+    assert {tuple(r) for r in repeated_passages(docs).collect()} == {(2, 0, 50_000, 1, 0, 50_000, 50_000)}
+    assert repeated_passages(docs.where("false")).count() == 0
