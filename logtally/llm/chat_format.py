@@ -59,13 +59,33 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
         F.length(t).alias("length"),
         F.when(i == F.size(b["texts"]) - 1, len(END)).otherwise(0).alias("tail"),
         b["role"].isin(*trained_roles).alias("trained")))))
+    dealt = blocks.select("conv_id", formatted.alias("formatted"), pieces.alias("pieces")).select(
+        "conv_id", "formatted", F.transform(_groups(F.col("pieces")), _spans_within).alias("groups"))
+    starts = dealt.withColumn("starts", F.aggregate("groups", F.array(F.lit(0)), lambda done, g: F.array_append(
+        done, F.element_at(done, -1) + g["at"])))
+    return starts.select("conv_id", "formatted", F.flatten(F.transform("groups", lambda g, i: F.transform(
+        g["spans"], lambda s: F.struct((F.get("starts", i) + s["start"]).alias("start"),
+                                       (F.get("starts", i) + s["end"]).alias("end"))))).alias("loss_spans"))
+
+
+def _groups(items: Column) -> Column:
+    """An array cut into groups of about the square root of its length.
+
+    Steps that go through an array or a text from its start again for each item then do so within a group only.
+    """
+    size = F.greatest(F.lit(64), F.ceil(F.sqrt(F.size(items))).cast("int"))
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / size).cast("int"), F.lit(1)),
+                       lambda i: F.slice(items, i * size + 1, size))
+
+
+def _spans_within(pieces: Column) -> Column:
+    """The trained texts of a group of pieces, counted from its start, and its length as ``at``."""
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), no_spans.alias("spans")), lambda done, p: F.struct(
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), no_spans.alias("spans")), lambda done, p: F.struct(
         (done["at"] + p["lead"] + p["length"] + p["tail"]).alias("at"),
         F.when(p["trained"], F.array_append(done["spans"], F.struct(
             (done["at"] + p["lead"]).alias("start"), (done["at"] + p["lead"] + p["length"]).alias("end"))))
-        .otherwise(done["spans"]).alias("spans")))["spans"]
-    return blocks.select("conv_id", formatted.alias("formatted"), spans.alias("loss_spans"))
+        .otherwise(done["spans"]).alias("spans")))
 
 
 def read_turns(formatted: Column | str) -> Column:
@@ -78,6 +98,12 @@ def read_turns(formatted: Column | str) -> Column:
 
 def trained_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All text under the loss mask, unescaped, with nothing between."""
-    formatted = F.col(formatted) if isinstance(formatted, str) else formatted
-    return F.array_join(F.transform(loss_spans, lambda s: unescaped(
-        F.substr(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    formatted, loss_spans = (F.col(c) if isinstance(c, str) else c for c in (formatted, loss_spans))
+
+    def text_of(spans: Column) -> Column:
+        first = F.element_at(spans, 1)["start"]
+        part = F.struct(F.substr(formatted, first + 1, F.element_at(spans, -1)["end"] - first).alias("text"))
+        return F.array_join(F.flatten(F.transform(F.array(part), lambda p: F.transform(spans, lambda s: unescaped(
+            F.substr(p["text"], s["start"] - first + 1, s["end"] - s["start"]))))), "")
+
+    return F.when(F.size(loss_spans) == 0, "").otherwise(F.array_join(F.transform(_groups(loss_spans), text_of), ""))

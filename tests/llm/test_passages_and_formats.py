@@ -1,6 +1,7 @@
 """Benchmark overlaps, repeated passages, chat formatting and URL verdicts. All rows are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -173,3 +174,18 @@ def test_passages_of_odd_tables(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source long").withColumn("part", F.lit("x"))
     assert {tuple(r) for r in repeated_passages(docs).collect()} == {(2, 0, 50_000, 1, 0, 50_000, 50_000)}
     assert repeated_passages(docs.where("false")).count() == 0
+
+
+def test_long_conversations_take_seconds(spark):
+    def seconds(turns):
+        rows = spark.range(turns).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.expr(
+            "if(id % 2 = 0, 'user', 'assistant')").alias("role"), F.expr("concat('made-up text é ', id)").alias("text"))
+        start = time.monotonic()
+        row = format_conversations(rows).select(
+            F.size(read_turns("formatted")).alias("n"), trained_text("formatted", "loss_spans").alias("trained")).first()
+        assert row.n == turns
+        assert row.trained == "".join(f"made-up text é {i}" for i in range(1, turns, 2))
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(40_000) < 20
