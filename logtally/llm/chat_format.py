@@ -38,6 +38,7 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     of their own. A null role or text counts as empty. ``loss_spans`` holds the start and
     end (exclusive), in code points of ``formatted``, of every text of a trained role, in
     order. Rows with a null conversation id form one conversation. An empty table gives none.
+    Conversations of many thousand turns take little more than time in proportion.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in (role_col, text_col))
     turn = F.struct(F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))
