@@ -3,6 +3,7 @@
 import gzip
 import os
 import shutil
+import time
 from collections import Counter
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from logtally.jobs import job_folder
 from logtally.plans.frames import upsert_latest_view
 from logtally.plans.stored_totals import incremental_level_totals
 from logtally.sources.landed import quarantine_directory
-from logtally.sources.storage import complete_attempts, filesystem_of
+from logtally.sources.storage import complete_attempts, filesystem_of, list_files
 from logtally.sources.tables import stream_parquet
 from logtally.streaming import directory
 from logtally.streaming.counts import changelog_handler, current_view, run, start_chart_view
@@ -158,6 +159,36 @@ def test_directory_job_resumes_after_a_stop(spark, scratch, monkeypatch, per_rec
     assert sorted(os.listdir(f"{scratch}/archive{scratch}/landing")) == ["a.log", "b.log", "c.log"]
 
 
+def test_the_search_for_empty_files_is_not_repeated_for_every_batch(spark, scratch, monkeypatch):
+    for name in "abc":
+        put(f"{scratch}/landing/{name}.log", b"[INFO] a\n")
+    put(f"{scratch}/landing/empty.log", b"")
+    searches = []
+
+    def search(folder):
+        searches.append(folder)
+        time.sleep(2)
+        return list_files(folder)
+
+    monkeypatch.setattr(directory, "list_files", search)
+    assert directory_start(spark, scratch, files_per_trigger=1) == {("INFO", 3): 1}
+    assert len(searches) == 1 and not os.listdir(f"{scratch}/landing")
+
+
+def test_many_given_paths_are_looked_up_in_few_tasks(spark, scratch):
+    for i in range(100):
+        put(f"{scratch}/landing/{i}.gz", b"no gzip data")
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.unset(name)
+    directory_start(spark, scratch)
+    assert int(spark.conf.get(name)) < 100
+    spark.conf.set(name, "50")
+    directory_start(spark, scratch)
+    assert spark.conf.get(name) == "50"
+    spark.conf.unset(name)
+    assert len(os.listdir(f"{scratch}/bad{scratch}/landing")) == 100
+
+
 def test_a_large_plain_file_is_read_by_several_tasks(spark, scratch):
     put(f"{scratch}/large.log", b"[INFO] a line of the large file\n" * 1_500_000)
     lines = directory.text_lines(spark, [f"file:{scratch}/large.log"])
