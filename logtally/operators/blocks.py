Move log lines twice, not four times, in multiline_log_entries

Symptom: Joining continuation lines to their entries shuffles about seven times as much as it reads.
Evidence: All lines were shuffled twice to drop copies (once for the small table of block maxima), again for the window over a file's blocks and again as entries: 300 MB written and 300 MB read for 0.04 GB of input.
Fix: Lines are dealt out by file and block first. Dropping copies and the window then happen in place, and the block maxima come straight from the scan.
Effect: at 1 GB of input CPU 725 -> 604 s, shuffle 3.45 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 2727 -> 1805 s, shuffle 21.52 -> 9.83 GB, spill 0.00 -> 0.20 GB, read 3.57 -> 3.57 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 679 -> 551 s, shuffle 3.45 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -9,23 +9,35 @@ BLOCK = 1 << 16
 """Numbers of one key that a single window takes."""
 
 
+def in_blocks(df: DataFrame, keys: list[str], number: str, block: int = BLOCK) -> DataFrame:
+    """The rows with the number of their ``block``, without those that have a null key or number."""
+    rows = df.withColumn("block", F.floor(F.col(number) / block))
+    for column in (*keys, "block"):
+        rows = rows.where(F.col(column).isNotNull())
+    return rows
+
+
 def max_before(df: DataFrame, value: str, keys: list[str], number: str, out: str, own: bool = False,
-               block: int = BLOCK) -> DataFrame:
+               block: int = BLOCK, maxima_from: DataFrame | None = None) -> DataFrame:
     """Every row with the largest ``value`` of rows of its keys with a smaller ``number``.
 
     ``own`` takes the row itself in too. ``out`` is null where there is no such value.
     Keys and numbers must not be null, and a number comes once for each key, so no window
     holds more than ``block`` rows, however many rows a key has; blocks pass on their
     maximum through a small table.
+
+    Rows of ``in_blocks`` that are dealt out by keys and ``block`` already are not moved again if
+    ``maxima_from`` gives the same rows as they were before, maybe with copies: the small table is
+    then made from those.
     """
-    rows = df.withColumn("_block", F.floor(F.col(number) / block))
-    part = [*keys, "_block"]
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    reached = rows.groupBy(*part).agg(F.max(value).alias("_max")).select(
+    part = [*keys, "_block" if maxima_from is None else "block"]
+    rows = df.withColumn("_block", F.floor(F.col(number) / block)) if maxima_from is None else df
+    earlier = Window.partitionBy(*keys).orderBy(part[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    reached = (rows if maxima_from is None else maxima_from).groupBy(*part).agg(F.max(value).alias("_max")).select(
         *part, F.max("_max").over(earlier).alias("_reached"))
     within = Window.partitionBy(*part).orderBy(number).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
     return rows.join(reached, part).withColumn(
-        out, F.greatest(F.max(value).over(within), "_reached")).drop("_block", "_reached").select(*df.columns, out)
+        out, F.greatest(F.max(value).over(within), "_reached")).select(*df.columns, out)
 
 
 def sum_up_to(df: DataFrame, value: str, keys: list[str], number: str, out: str, block: int = BLOCK) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.operators.blocks import max_before
+from logtally.operators.blocks import BLOCK, in_blocks, max_before
 from logtally.plans.log_lines import TAG_ONLY_PATTERN, level_counts_per_hour, log_lines
 
 CONTINUED = r"\A(?:\z|\s|Caused by:)"
@@ -21,19 +21,23 @@ def _level(line: str) -> F.Column:
     return F.nullif(F.regexp_extract(line, TAG_ONLY_PATTERN, 1), F.lit(""))
 
 
-def multiline_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def multiline_log_entries(spark: SparkSession, tables_dir: str, block: int = BLOCK) -> DataFrame:
     """Log entries with their continuation lines, such as stack traces, under the entry's level.
 
     ``host, file_path, line_no, level, n_lines, text``: number and level of the first
     line, and all lines joined by LF. Lines that were sent again count once, null lines
     are left out, and continuation lines at the top of a file form an entry of their own.
+
+    Lines are dealt out once, by file and block of its lines, and once more as entries.
     """
-    lines = log_lines(spark, tables_dir).select("host", "file_path", "line_no", "line").where(
-        "line IS NOT NULL").dropDuplicates(["host", "file_path", "line_no"])
-    starts = lines.withColumn("start", F.when(~F.col("line").rlike(CONTINUED), F.col("line_no")))
-    placed = max_before(starts, "start", ["host", "file_path"], "line_no", "entry", own=True)
-    entries = placed.groupBy("host", "file_path", "entry").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
+    file = ["host", "file_path"]
+    lines = in_blocks(log_lines(spark, tables_dir).select(*file, "line_no", "line").where("line IS NOT NULL"),
+                      file, "line_no", block)
+    single = lines.repartition(*file, "block").dropDuplicates([*file, "block", "line_no"])
+    start = F.when(~F.col("line").rlike(CONTINUED), F.col("line_no"))
+    placed = max_before(single.withColumn("start", start), "start", file, "line_no", "entry", own=True,
+                        maxima_from=lines.withColumn("start", start))
+    entries = placed.groupBy(*file, "entry").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
     return entries.withColumn("first", F.get("lines", F.lit(0))).select(
         "host", "file_path", F.col("first.line_no").alias("line_no"), _level("first.line").alias("level"),
         F.size("lines").cast("long").alias("n_lines"), F.array_join("lines.line", "\n").alias("text"))

@@ -38,6 +38,26 @@ def test_entries(spark, data_root, tables):
     assert got == {key: (key_of(lines[0]), len(lines), "\n".join(lines)) for key, lines in expected.items()}
 
 
+def test_entries_of_copied_lines_and_null_names(spark, scratch):
+    """Made-up lines: an entry goes on in later blocks of two lines, all lines come twice, and some lack a name."""
+    texts = [" at top", "", "[A] one", " a", None, "Caused by: b", "\tc", "", " d", "[B] two", "three", " e"]
+    lines = [(host, file, 3 * n, text) for host, file in (("h", "f"), ("h", "g"), (None, "f"), ("h", None))
+             for n, text in enumerate(texts)] + [("h", "f", None, "[C] no number")]
+    spark.createDataFrame(lines * 2, "host string, file_path string, line_no long, line string").write.parquet(
+        f"file:{scratch}/log_lines.parquet")
+    expected = [(0, None, 2, " at top\n"), (6, "A", 6, "[A] one\n a\nCaused by: b\n\tc\n\n d"), (27, "B", 1, "[B] two"),
+                (30, None, 2, "three\n e")]
+    for block in (6, 1 << 16):
+        got = multiline_log_entries(spark, f"file:{scratch}", block).orderBy("file_path", "line_no").collect()
+        assert [tuple(r) for r in got] == [("h", file, *entry) for file in "fg" for entry in expected]
+
+
+def test_entries_move_their_lines_twice(spark, data_root, capsys):
+    multiline_log_entries(spark, f"{data_root}/sf0.01").explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(line|first|buf)#", columns)) for columns in moved) == 2
+
+
 def test_maximum_crosses_blocks(spark):
     numbers = [(key, n, n if n % 7 == 3 else None) for key in "ab" for n in range(40)]
     df = spark.createDataFrame(numbers, "key string, n int, v int")
